@@ -119,9 +119,11 @@ def write_serving_batch(rows: DataFrame, path: str) -> None:
     """Write one micro-batch's revisions, partitioned by ``window_date`` and ``batch_id``.
 
     Overwriting in dynamic mode replaces exactly that batch's partitions, so
-    writing a batch again after a restart leaves no copies behind.
+    writing a batch again after a restart leaves no copies behind.  A batch
+    holds only the windows its trigger changed, bounded by time rather than
+    by event volume, so one task writes it.
     """
-    _dynamic(rows.repartition("window_date").sortWithinPartitions("window_start")
+    _dynamic(rows.coalesce(1).sortWithinPartitions("window_date", "window_start")
              .write).partitionBy("window_date", "batch_id").parquet(path)
 
 
