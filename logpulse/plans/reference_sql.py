@@ -332,3 +332,45 @@ SERVING_INSERT_DEFAULTS_SQL = f"""{_STORED}
 SELECT id, window_start, window_end, 0::BIGINT AS debug_count, info_count,
        0::BIGINT AS warn_count, error_count
 FROM stored"""
+
+# Replay-derived tables.
+SERVING_PARQUET_SINK_SQL = f"""SELECT *, CAST(window_start AS DATE) AS window_date
+FROM ({REPLAY_CHANGELOG_SQL})"""
+
+SINK_FAILURE_LOG_AND_CONTINUE_SQL = f"""SELECT * FROM ({REPLAY_CHANGELOG_SQL})
+WHERE batch_id <> 3"""
+
+LATEST_WINDOW_UPSERT_SQL = f"""SELECT window_start, window_end, batch_id AS last_batch_id,
+       debug_count, info_count, warn_count, error_count
+FROM ({REPLAY_CHANGELOG_SQL})
+QUALIFY row_number() OVER (PARTITION BY window_start ORDER BY batch_id DESC) = 1"""
+
+SERVING_FANOUT_TWO_SINKS_SQL = f"""SELECT 'parquet' AS sink, * FROM ({REPLAY_CHANGELOG_SQL})
+UNION ALL SELECT 'jdbc' AS sink, * FROM ({REPLAY_CHANGELOG_SQL})"""
+
+APPEND_MODE_FINAL_WINDOWS_SQL = f"""SELECT window_start, window_end,
+       debug_count, info_count, warn_count, error_count
+FROM ({REPLAY_CHANGELOG_SQL})
+WHERE window_end <= (SELECT max(event_time) - INTERVAL 30 SECOND FROM ({DECODE_LOG_MESSAGES_SQL}))
+QUALIFY row_number() OVER (PARTITION BY window_start ORDER BY batch_id DESC) = 1"""
+
+RAW_TOPIC_STREAM_ARCHIVE_SQL = """SELECT partition, "offset", "timestamp" AT TIME ZONE 'UTC' AS broker_time,
+       CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS broker_date, key, value
+FROM log_messages"""
+
+# Archive lines replayed by the hour their file landed, latest revision kept.
+ARCHIVE_FILE_STREAM_COUNTS_SQL = (
+    DECODED_LINES_CTE.replace("file_modified AT TIME ZONE 'UTC' AS file_modified,",
+                              "file_modified AT TIME ZONE 'UTC' AS broker_time,")
+    .replace("SELECT file_path, line_no, value, file_modified,",
+             "SELECT file_path, line_no, value, broker_time,")
+    + _BATCHES + _hops() + _PAIRS + _CHANGELOG)
+ARCHIVE_FILE_STREAM_COUNTS_SQL = f"""SELECT window_start, window_end, batch_id AS last_batch_id,
+       debug_count, info_count, warn_count, error_count
+FROM ({ARCHIVE_FILE_STREAM_COUNTS_SQL})
+QUALIFY row_number() OVER (PARTITION BY window_start ORDER BY batch_id DESC) = 1"""
+
+# The application over the whole topic: every window of the batch counts, in batch 0.
+LEVEL_COUNTS_FIRST_BATCH_SQL = f"""SELECT batch_id, window_start, window_end,
+       debug_count, info_count, warn_count, error_count
+FROM ({TOPIC_BACKFILL_SERVING_SQL})"""

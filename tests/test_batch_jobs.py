@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from logpulse.plans import archive_jobs as A
 from logpulse.plans import reference_sql as R
 from logpulse.plans import serving_jobs as S
 from logpulse.plans import topic_jobs as J
@@ -48,6 +49,9 @@ CASES = [
     (S.serving_compaction, R.SERVING_TABLE_SCAN_SQL),
     (S.serving_insert_defaults, R.SERVING_INSERT_DEFAULTS_SQL),
     (S.serving_table_reset, R.SERVING_TABLE_SCAN_SQL),
+    (A.decode_archive_lines, R.DECODE_ARCHIVE_LINES_SQL),
+    (A.rejected_archive_lines, R.REJECTED_ARCHIVE_LINES_SQL),
+    (A.level_counts_archive, R.LEVEL_COUNTS_ARCHIVE_SQL),
 ]
 
 
