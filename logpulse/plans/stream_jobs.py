@@ -218,27 +218,74 @@ def append_mode_final_windows(spark: SparkSession, tables_dir: str) -> DataFrame
     return _changelog(spark, path).select("window_start", "window_end", *COUNT_COLUMNS)
 
 
+class DashboardRefresh:
+    """Per-batch sink that recomputes the timeline and distribution views.
+
+    The views need only the newest ``n`` windows' latest revisions.  A window
+    among the newest ``n`` after a batch either changed in that batch or was
+    already among the newest ``n`` before it, so merging the previous view
+    (at most ``n`` rows) with the batch's rows gives the exact new view: each
+    refresh costs the same however long the serving table grows.  Every
+    refresh is stored tagged with its batch, and the last one is read back
+    after a restart.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, n: int = 50):
+        self.spark = spark
+        self.path = path
+        self.n = n
+        self.last_batch = self._stored_last_batch()
+
+    def _stored_last_batch(self):
+        if not store.path_exists(self.spark, f"{self.path}/timeline"):
+            return None
+        row = self.spark.read.parquet(f"{self.path}/timeline").agg(F.max("batch_id")).first()
+        return row[0]
+
+    def __call__(self, rows: DataFrame, batch_id: int) -> None:
+        fresh = rows.select(*CHANGELOG_COLUMNS)
+        if self.last_batch is not None:
+            previous = (self.spark.read.parquet(f"{self.path}/timeline")
+                        .where(F.col("batch_id") == self.last_batch)
+                        .select("revision_batch_id", "window_start", "window_end",
+                                *COUNT_COLUMNS)
+                        .withColumnRenamed("revision_batch_id", "batch_id"))
+            fresh = previous.unionByName(fresh)
+        current = (views.latest_revisions(fresh, order_col="batch_id")
+                   .orderBy(F.col("window_start").desc(), F.col("window_end").desc())
+                   .limit(self.n))
+        tag = F.lit(batch_id).cast("bigint").alias("batch_id")
+        (current.select(tag, F.col("batch_id").alias("revision_batch_id"),
+                        "window_start", "window_end", *COUNT_COLUMNS)
+         .coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(f"{self.path}/timeline"))
+        snapshot = (self.spark.read.parquet(f"{self.path}/timeline")
+                    .where(F.col("batch_id") == batch_id))
+        dist = views.level_distribution(
+            snapshot.drop("batch_id").withColumnRenamed("revision_batch_id", "batch_id"),
+            order_col="batch_id")
+        (dist.select(tag, "*").coalesce(1).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
+         .parquet(f"{self.path}/distribution"))
+        self.last_batch = batch_id
+
+    def timeline(self) -> DataFrame:
+        """Every stored timeline refresh: ``batch_id`` then the timeline columns."""
+        return (self.spark.read.parquet(f"{self.path}/timeline")
+                .select("batch_id", "window_start", "window_end", "info_count",
+                        "error_count", "debug_count", "warn_count"))
+
+
 def dashboard_refresh_after_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """After every replayed batch, recompute the timeline and distribution views.
 
-    Each refresh stores both views tagged with the batch that triggered it;
-    the distribution history is returned.
+    Each batch is written to the serving table and the two views are
+    refreshed from it; the distribution after every batch is returned.
     """
     replay = TopicReplay(spark, tables_dir, "dashboard_refresh_after_batch")
-    path = f"{replay.root}/serving"
-    boards = f"{replay.root}/dashboard"
-
-    def refresh(batch_id: int) -> None:
-        changelog = _changelog(spark, path)
-        tl = views.timeline(changelog, order_col="batch_id")
-        dist = views.level_distribution(changelog, order_col="batch_id")
-        tl.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append") \
-            .parquet(f"{boards}/timeline")
-        dist.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append") \
-            .parquet(f"{boards}/distribution")
-
-    replay.run(BatchWriter([parquet_sink(path)], after_batch=[refresh]))
-    return spark.read.parquet(f"{boards}/distribution").select(
+    boards = DashboardRefresh(spark, f"{replay.root}/dashboard")
+    replay.run(BatchWriter([parquet_sink(f"{replay.root}/serving"), boards]))
+    return spark.read.parquet(f"{replay.root}/dashboard/distribution").select(
         "batch_id", "level", "log_count", "percent")
 
 

@@ -151,3 +151,17 @@ def test_time_bound_rejects_far_future_times_before_the_watermark(spark):
     # Without the bound the far-future time lifts the watermark: batch 2's
     # late event and every window of batch 3 are dropped.
     assert 2 not in unbounded and 3 not in unbounded
+
+
+def test_dashboard_refresh_equals_full_recomputation(spark, topic_dir):
+    from logpulse.operators import serving as views
+
+    got = SJ.dashboard_refresh_after_batch(spark, topic_dir)
+    changelog = SJ.level_counts_replay_changelog(spark, topic_dir)
+    for batch in sorted(EXPECTED_CHANGELOG):
+        upto = changelog.where(F.col("batch_id") <= batch)
+        want = {(r.level, r.log_count, r.percent)
+                for r in views.level_distribution(upto, order_col="batch_id").collect()}
+        have = {(r.level, r.log_count, r.percent)
+                for r in got.where(F.col("batch_id") == batch).collect()}
+        assert have == want, batch
