@@ -2,37 +2,65 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logpulse.functions.codec import decode_payload, utf8_text
+from logpulse.functions.codec import event_time_from_variant, utf8_text
 
 
-def decode_records(records: DataFrame) -> DataFrame:
-    """Topic records to ``partition, offset, broker_time, event_time, level, message``.
+ALL_FIELDS = ("event_time", "level", "message")
 
-    One row per record; repeated records stay repeated.  The envelope's
-    partition and offset are kept, and the record timestamp becomes
+
+def _payload_fields(fields) -> list:
+    payload = F.col("_payload")
+    exprs = {
+        "event_time": event_time_from_variant(payload),
+        "level": F.try_variant_get(payload, "$.level", "string"),
+        "message": F.try_variant_get(payload, "$.message", "string"),
+    }
+    return [exprs[f].alias(f) for f in fields]
+
+
+def decode_text(df: DataFrame, text: Column, keep: list[Column],
+                fields=ALL_FIELDS) -> DataFrame:
+    """``keep`` columns plus the decoded ``fields`` of the payload ``text``.
+
+    The payload is parsed once per row.  The parsed value feeds a one-row
+    generator, which filter pushdown does not cross: a later filter on
+    ``event_time`` (such as the one a window adds) is evaluated on the
+    decoded column instead of parsing the payload again.
+    """
+    parsed = df.select(*keep, F.try_parse_json(text).alias("_payload"))
+    names = [c for c in parsed.columns if c != "_payload"]
+    row = F.struct(*[F.col(f"`{n}`") for n in names], *_payload_fields(fields))
+    return parsed.select(F.inline(F.array(row)))
+
+
+def decode_records(records: DataFrame, fields=ALL_FIELDS) -> DataFrame:
+    """Topic records to ``partition, offset, broker_time`` and the decoded ``fields``.
+
+    By default the fields are ``event_time, level, message``.  One row per
+    record; repeated records stay repeated.  The record timestamp becomes
     ``broker_time``.
     """
-    decoded = records.select(
-        "partition", "offset", F.col("timestamp").alias("broker_time"),
-        decode_payload(utf8_text("value")).alias("d"))
-    return decoded.select("partition", "offset", "broker_time",
-                          "d.event_time", "d.level", "d.message")
+    keep = [F.col("partition"), F.col("offset"), F.col("timestamp").alias("broker_time")]
+    return decode_text(records, utf8_text("value"), keep, fields)
+
+
+def with_event_time(df: DataFrame, text: Column) -> DataFrame:
+    """All columns of ``df`` plus the ``event_time`` decoded from ``text``."""
+    return decode_text(df, text, [F.col(f"`{c}`") for c in df.columns], ("event_time",))
 
 
-def decode_lines(lines: DataFrame) -> DataFrame:
-    """Archived JSON lines to ``file_path, line_no, file_modified, event_time, level, message``.
+def decode_lines(lines: DataFrame, fields=ALL_FIELDS) -> DataFrame:
+    """Archived JSON lines to ``file_path, line_no, file_modified`` and the decoded ``fields``.
 
     White space around the object, a trailing carriage return included, is
     allowed.  Blank lines, fragments of records split over several lines and
     cut lines give a null event time.
     """
-    decoded = lines.select("file_path", "line_no", "file_modified",
-                           decode_payload(utf8_text("value")).alias("d"))
-    return decoded.select("file_path", "line_no", "file_modified",
-                          "d.event_time", "d.level", "d.message")
+    keep = [F.col("file_path"), F.col("line_no"), F.col("file_modified")]
+    return decode_text(lines, utf8_text("value"), keep, fields)
 
 
 def timed(events: DataFrame, time_col: str = "event_time") -> DataFrame:
@@ -69,9 +97,10 @@ def rejected_records(records: DataFrame) -> DataFrame:
     ``raw_value`` is the value as UTF-8 text, null for a null value.  With the
     timed rows of :func:`decode_records` these hold every record exactly once.
     """
-    text = records.select("partition", "offset", F.col("timestamp").alias("broker_time"),
-                          utf8_text("value").alias("raw_value"))
-    return text.where(decode_payload(F.col("raw_value")).getField("event_time").isNull())
+    keep = [F.col("partition"), F.col("offset"), F.col("timestamp").alias("broker_time"),
+            utf8_text("value").alias("raw_value")]
+    decoded = decode_text(records, utf8_text("value"), keep, ("event_time",))
+    return decoded.where(F.col("event_time").isNull()).drop("event_time")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -79,5 +108,6 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
     ``value`` is the line exactly as stored, a trailing carriage return included.
     """
-    return (lines.where(decode_payload(utf8_text("value")).getField("event_time").isNull())
-            .select("file_path", "line_no", "value"))
+    keep = [F.col("file_path"), F.col("line_no"), F.col("value")]
+    decoded = decode_text(lines, utf8_text("value"), keep, ("event_time",))
+    return decoded.where(F.col("event_time").isNull()).drop("event_time")

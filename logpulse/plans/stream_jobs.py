@@ -19,9 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import StreamingQueryException
 
 from logpulse.config import COUNT_COLUMNS, ensure_utc, run_dir, table_path
-from logpulse.functions.codec import ARCHIVE_LINE_SCHEMA, RECORD_SCHEMA, decode_payload, utf8_text
+from logpulse.functions.codec import ARCHIVE_LINE_SCHEMA, RECORD_SCHEMA, utf8_text
 from logpulse.operators import serving as views
-from logpulse.operators.decode import decode_lines, decode_records, rejected_records, timed
+from logpulse.operators.decode import (
+    decode_lines,
+    decode_records,
+    rejected_records,
+    timed,
+    with_event_time,
+)
 from logpulse.operators.windows import level_counts
 from logpulse.sinks import parquet as store
 from logpulse.sinks.console import print_batch
@@ -109,12 +115,12 @@ class TopicReplay:
         self.batches = stage_hourly(spark, records, "timestamp", self.staging)
 
     def _reject_out_of_bound(self, records: DataFrame) -> DataFrame:
-        t = decode_payload(utf8_text("value")).getField("event_time")
-        ahead = t > F.col("timestamp") + F.expr(f"INTERVAL {self.lead_bound}")
-        flagged = records.withColumn("_ahead", F.coalesce(ahead, F.lit(False)))
-        out = flagged.where("_ahead").drop("_ahead")
+        timed_records = with_event_time(records, utf8_text("value"))
+        ahead = F.col("event_time") > F.col("timestamp") + F.expr(f"INTERVAL {self.lead_bound}")
+        flagged = timed_records.withColumn("_ahead", F.coalesce(ahead, F.lit(False)))
+        out = flagged.where("_ahead").drop("_ahead", "event_time")
         store.write_quarantine(decode_records(out), self.quarantine)
-        return flagged.where(~F.col("_ahead")).drop("_ahead")
+        return flagged.where(~F.col("_ahead")).drop("_ahead", "event_time")
 
     def counts(self) -> DataFrame:
         stream = replay_stream(self.spark, self.staging, RECORD_SCHEMA)
@@ -431,7 +437,7 @@ def archive_file_stream_counts(spark: SparkSession, tables_dir: str) -> DataFram
     """Archived files streamed as they land, counted with the watermark, latest revision kept."""
     root = run_dir(spark, "archive_file_stream_counts")
     lines = _staged_archive(spark, tables_dir, root)
-    counts = level_counts(decode_lines(lines).select("event_time", "level"),
+    counts = level_counts(decode_lines(lines, ("event_time", "level")).select("event_time", "level"),
                           watermark="30 seconds")
     path = f"{root}/current"
     q = start_counts_query(counts, BatchWriter([upsert_sink(path, f"{root}/upsert-staging")]),

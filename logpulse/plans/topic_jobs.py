@@ -28,8 +28,11 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_records(spark, table_path(tables_dir, "log_messages"))
 
 
-def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dec.decode_records(_records(spark, tables_dir))
+def _decoded(spark: SparkSession, tables_dir: str, fields=dec.ALL_FIELDS) -> DataFrame:
+    return dec.decode_records(_records(spark, tables_dir), fields)
+
+
+_COUNTED = ("event_time", "level")
 
 
 def decode_log_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,13 +67,13 @@ def level_filter(spark: SparkSession, tables_dir: str, level: str = "ERROR") ->
 def future_event_times(spark: SparkSession, tables_dir: str,
                        lead_seconds: float = 3600.0) -> DataFrame:
     """Events dated more than an hour ahead of their broker time."""
-    return topic.future_event_times(_decoded(spark, tables_dir), lead_seconds)
+    return topic.future_event_times(_decoded(spark, tables_dir, ("event_time",)), lead_seconds)
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str,
                   delay_seconds: float = 30.0) -> DataFrame:
     """Events that reached the broker more than the watermark delay after their event time."""
-    return topic.late_arrivals(_decoded(spark, tables_dir), delay_seconds)
+    return topic.late_arrivals(_decoded(spark, tables_dir, _COUNTED), delay_seconds)
 
 
 def partition_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,24 +88,25 @@ def repeated_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def window_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each timed event with its two 30 s windows sliding by 15 s."""
-    events = _decoded(spark, tables_dir).select("partition", "offset", "event_time", "level")
+    events = _decoded(spark, tables_dir, _COUNTED).select(
+        "partition", "offset", "event_time", "level")
     return windows.assign_windows(events)
 
 
 def level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Level counts per 30 s window sliding by 15 s over the whole topic."""
-    return windows.level_counts(_decoded(spark, tables_dir).select("event_time", "level"))
+    return windows.level_counts(_decoded(spark, tables_dir, _COUNTED).select("event_time", "level"))
 
 
 def level_counts_two_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Level counts per 2 h window sliding by 1 h."""
-    return windows.level_counts(_decoded(spark, tables_dir).select("event_time", "level"),
+    return windows.level_counts(_decoded(spark, tables_dir, _COUNTED).select("event_time", "level"),
                                 size="2 hours", slide="1 hour")
 
 
 def level_counts_tumbling(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Level counts per non-overlapping 30 s window."""
-    return windows.level_counts(_decoded(spark, tables_dir).select("event_time", "level"),
+    return windows.level_counts(_decoded(spark, tables_dir, _COUNTED).select("event_time", "level"),
                                 size="30 seconds", slide="30 seconds")
 
 
@@ -119,12 +123,12 @@ def error_wave_windows(spark: SparkSession, tables_dir: str, min_events: int = 5
 
 def watermark_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hourly replay batch: records, greatest event time, watermark and cutoff."""
-    return replay.watermark_progress(_decoded(spark, tables_dir))
+    return replay.watermark_progress(_decoded(spark, tables_dir, ("event_time",)))
 
 
 def watermark_dropped_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hourly replay batch: (event, window) pairs dropped as too late."""
-    return replay.watermark_dropped_rows(_decoded(spark, tables_dir))
+    return replay.watermark_dropped_rows(_decoded(spark, tables_dir, _COUNTED))
 
 
 def decoded_log_store(spark: SparkSession, tables_dir: str) -> DataFrame:
