@@ -36,14 +36,19 @@ def decode_text(df: DataFrame, text: Column, keep: list[Column],
     return parsed.select(F.inline(F.array(row)))
 
 
-def decode_records(records: DataFrame, fields=ALL_FIELDS) -> DataFrame:
-    """Topic records to ``partition, offset, broker_time`` and the decoded ``fields``.
+ENVELOPE = ("partition", "offset", "broker_time")
 
-    By default the fields are ``event_time, level, message``.  One row per
-    record; repeated records stay repeated.  The record timestamp becomes
-    ``broker_time``.
+
+def decode_records(records: DataFrame, fields=ALL_FIELDS, envelope=ENVELOPE) -> DataFrame:
+    """Topic records to the ``envelope`` columns and the decoded ``fields``.
+
+    By default: ``partition, offset, broker_time`` (the record timestamp) and
+    ``event_time, level, message``.  One row per record; repeated records
+    stay repeated.  Columns not asked for are not read from the source.
     """
-    keep = [F.col("partition"), F.col("offset"), F.col("timestamp").alias("broker_time")]
+    source = {"partition": F.col("partition"), "offset": F.col("offset"),
+              "broker_time": F.col("timestamp").alias("broker_time")}
+    keep = [source[c] for c in envelope]
     return decode_text(records, utf8_text("value"), keep, fields)
 
 
@@ -52,15 +57,17 @@ def with_event_time(df: DataFrame, text: Column) -> DataFrame:
     return decode_text(df, text, [F.col(f"`{c}`") for c in df.columns], ("event_time",))
 
 
-def decode_lines(lines: DataFrame, fields=ALL_FIELDS) -> DataFrame:
+LINE_ENVELOPE = ("file_path", "line_no", "file_modified")
+
+
+def decode_lines(lines: DataFrame, fields=ALL_FIELDS, envelope=LINE_ENVELOPE) -> DataFrame:
     """Archived JSON lines to ``file_path, line_no, file_modified`` and the decoded ``fields``.
 
     White space around the object, a trailing carriage return included, is
     allowed.  Blank lines, fragments of records split over several lines and
     cut lines give a null event time.
     """
-    keep = [F.col("file_path"), F.col("line_no"), F.col("file_modified")]
-    return decode_text(lines, utf8_text("value"), keep, fields)
+    return decode_text(lines, utf8_text("value"), [F.col(c) for c in envelope], fields)
 
 
 def timed(events: DataFrame, time_col: str = "event_time") -> DataFrame:

@@ -36,5 +36,5 @@ def rejected_archive_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def level_counts_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Level counts per 30 s window sliding by 15 s over the archive, as a backfill."""
-    lines = decode_lines(_lines(spark, tables_dir), ("event_time", "level"))
+    lines = decode_lines(_lines(spark, tables_dir), ("event_time", "level"), ())
     return level_counts(lines.select("event_time", "level"))

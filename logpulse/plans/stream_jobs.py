@@ -437,7 +437,7 @@ def archive_file_stream_counts(spark: SparkSession, tables_dir: str) -> DataFram
     """Archived files streamed as they land, counted with the watermark, latest revision kept."""
     root = run_dir(spark, "archive_file_stream_counts")
     lines = _staged_archive(spark, tables_dir, root)
-    counts = level_counts(decode_lines(lines, ("event_time", "level")).select("event_time", "level"),
+    counts = level_counts(decode_lines(lines, ("event_time", "level"), ()).select("event_time", "level"),
                           watermark="30 seconds")
     path = f"{root}/current"
     q = start_counts_query(counts, BatchWriter([upsert_sink(path, f"{root}/upsert-staging")]),

@@ -28,8 +28,9 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_records(spark, table_path(tables_dir, "log_messages"))
 
 
-def _decoded(spark: SparkSession, tables_dir: str, fields=dec.ALL_FIELDS) -> DataFrame:
-    return dec.decode_records(_records(spark, tables_dir), fields)
+def _decoded(spark: SparkSession, tables_dir: str, fields=dec.ALL_FIELDS,
+             envelope=dec.ENVELOPE) -> DataFrame:
+    return dec.decode_records(_records(spark, tables_dir), fields, envelope)
 
 
 _COUNTED = ("event_time", "level")
@@ -88,25 +89,25 @@ def repeated_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def window_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each timed event with its two 30 s windows sliding by 15 s."""
-    events = _decoded(spark, tables_dir, _COUNTED).select(
+    events = _decoded(spark, tables_dir, _COUNTED, ("partition", "offset")).select(
         "partition", "offset", "event_time", "level")
     return windows.assign_windows(events)
 
 
 def level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Level counts per 30 s window sliding by 15 s over the whole topic."""
-    return windows.level_counts(_decoded(spark, tables_dir, _COUNTED).select("event_time", "level"))
+    return windows.level_counts(_decoded(spark, tables_dir, _COUNTED, ()).select("event_time", "level"))
 
 
 def level_counts_two_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Level counts per 2 h window sliding by 1 h."""
-    return windows.level_counts(_decoded(spark, tables_dir, _COUNTED).select("event_time", "level"),
+    return windows.level_counts(_decoded(spark, tables_dir, _COUNTED, ()).select("event_time", "level"),
                                 size="2 hours", slide="1 hour")
 
 
 def level_counts_tumbling(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Level counts per non-overlapping 30 s window."""
-    return windows.level_counts(_decoded(spark, tables_dir, _COUNTED).select("event_time", "level"),
+    return windows.level_counts(_decoded(spark, tables_dir, _COUNTED, ()).select("event_time", "level"),
                                 size="30 seconds", slide="30 seconds")
 
 
@@ -123,12 +124,13 @@ def error_wave_windows(spark: SparkSession, tables_dir: str, min_events: int = 5
 
 def watermark_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hourly replay batch: records, greatest event time, watermark and cutoff."""
-    return replay.watermark_progress(_decoded(spark, tables_dir, ("event_time",)))
+    return replay.watermark_progress(
+        _decoded(spark, tables_dir, ("event_time",), ("broker_time",)))
 
 
 def watermark_dropped_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hourly replay batch: (event, window) pairs dropped as too late."""
-    return replay.watermark_dropped_rows(_decoded(spark, tables_dir, _COUNTED))
+    return replay.watermark_dropped_rows(_decoded(spark, tables_dir, _COUNTED, ("broker_time",)))
 
 
 def decoded_log_store(spark: SparkSession, tables_dir: str) -> DataFrame:

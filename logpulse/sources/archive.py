@@ -21,11 +21,12 @@ def read_archive_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*ARCHIVE_COLUMNS)
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
+def _root_path(spark: SparkSession, path: str) -> str:
+    """The path component of ``path`` made absolute, as file URIs spell it."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(p).toUri().toString().rstrip("/")
+    return fs.makeQualified(p).toUri().getRawPath().rstrip("/")
 
 
 def read_archive_files(spark: SparkSession, root: str,
@@ -33,13 +34,14 @@ def read_archive_files(spark: SparkSession, root: str,
     """Text read of every file below ``root`` matching ``glob``, with line numbers.
 
     Lines end at a line feed only, so a carriage return written by a CRLF host
-    stays at the end of its line, as stored.  Large files are split over many
+    stays at the end of its line, as stored; a byte-order mark at the start
+    of a file is dropped by the text reader.  Large files are split over many
     tasks: each split's lines are counted, the counts are summed per file in
     split order (a table with one row per split), and a line's number is the
     lines of the earlier splits plus its position within its own split.  No
     file is ever read by one task as a whole or gathered in one row.
     """
-    base = _qualified(spark, root)
+    base = _root_path(spark, root)
     raw = (spark.read.option("lineSep", "\n")
            .option("recursiveFileLookup", "true")
            .option("pathGlobFilter", glob)
@@ -57,8 +59,8 @@ def read_archive_files(spark: SparkSession, root: str,
         "_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     lines = raw.join(per_split.select("_path", "_split", "_before", "_first"),
                      ["_path", "_split"])
-    prefix_len = len(base) + 1
+    relative = F.expr(f"url_decode(substring(try_parse_url(_path, 'PATH'), {len(base) + 2}))")
     return lines.select(
-        F.expr(f"url_decode(substring(_path, {prefix_len + 1}))").alias("file_path"),
+        relative.alias("file_path"),
         (F.col("_before") + F.col("_row") - F.col("_first") + 1).alias("line_no"),
         "value", "file_modified")

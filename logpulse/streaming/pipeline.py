@@ -40,10 +40,11 @@ def stream_counts(records: DataFrame, size: str = WINDOW_SIZE, slide: str = WIND
     ``lead_bound`` (such as ``"1 hour"``) rejects event times further than
     that ahead of the broker time before they reach the watermark.
     """
-    events = decode_records(records, ("event_time", "level")).select(
-        "event_time", "level", "broker_time")
-    if lead_bound is not None:
-        events = bounded_event_time(events, lead_bound)
+    if lead_bound is None:
+        events = decode_records(records, ("event_time", "level"), ())
+    else:
+        events = bounded_event_time(
+            decode_records(records, ("event_time", "level"), ("broker_time",)), lead_bound)
     return level_counts(events.select("event_time", "level"), size=size, slide=slide,
                         watermark=delay)
 
