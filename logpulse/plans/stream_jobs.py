@@ -28,9 +28,10 @@ from logpulse.operators.decode import (
     timed,
     with_event_time,
 )
+from logpulse.operators.replay import replay_changelog
 from logpulse.operators.windows import level_counts
 from logpulse.sinks import parquet as store
-from logpulse.sinks.console import print_batch
+from logpulse.sinks.console import console_sink, print_batch
 from logpulse.sinks.jdbc import JdbcServingTable
 from logpulse.sinks.topic import encode_events, publish_table, publish_table_stream, read_published
 from logpulse.sources.archive import read_archive_table
@@ -137,6 +138,18 @@ def _changelog(spark: SparkSession, path: str) -> DataFrame:
     return store.read_serving_table(spark, path).select(*CHANGELOG_COLUMNS)
 
 
+def level_counts_replay_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows the hourly replay emits, computed as one batch job instead of a stream.
+
+    Same result as :func:`level_counts_replay_changelog`, from one scan and
+    one aggregate: for backfills, or to check a stream's changelog.
+    """
+    ensure_utc(spark)
+    records = read_records(spark, table_path(tables_dir, "log_messages"))
+    events = decode_records(records, ("event_time", "level"), ("broker_time",))
+    return replay_changelog(events)
+
+
 def level_counts_replay_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every window revision the streaming counts emit over the hourly replay."""
     replay = TopicReplay(spark, tables_dir, "level_counts_replay_changelog")
@@ -319,22 +332,33 @@ def _app_queries(spark: SparkSession, tables_dir: str, root: str, trigger: dict,
     return serving, [store_q, console_q]
 
 
-def stream_level_counts_app(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_level_counts_app(spark: SparkSession, tables_dir: str,
+                            trigger: dict | None = None) -> DataFrame:
     """The whole application: topic to windowed counts, appended to the serving table.
 
-    A serving query and a console query run side by side until either ends.
-    The trigger is ``availableNow`` so that the run ends once the retained
-    records are counted; the live application uses the 15 s trigger.
+    One query reads, decodes and counts the topic once; each micro-batch is
+    printed to the console (20 rows, as Spark's console sink does) and
+    appended to the serving table with its batch number.  The run blocks
+    until the query stops or fails.  By default the trigger is
+    ``availableNow``, so that the run ends once the retained records are
+    counted; the live application passes ``{"processingTime": "15 seconds"}``.
     """
     ensure_utc(spark)
     root = run_dir(spark, "stream_level_counts_app")
-    serving, queries = _app_queries(spark, tables_dir, root, AVAILABLE_NOW)
-    run_until_terminated(spark, queries)
+    serving = f"{root}/serving"
+    writer = BatchWriter([console_sink(max_rows=20), parquet_sink(serving)])
+    q = start_counts_query(stream_counts(_topic_stream(spark, tables_dir)), writer,
+                           f"{root}/checkpoint", trigger or AVAILABLE_NOW)
+    run_until_terminated(spark, [q])
     return _changelog(spark, serving)
 
 
 def run_until_terminated_app(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Start both output queries and block until any of them stops or fails."""
+    """Start a serving query and a console query and block until any of them ends.
+
+    Both queries read and count the topic on their own, as two independent
+    outputs; a failure of either stops the other and is raised.
+    """
     ensure_utc(spark)
     root = run_dir(spark, "run_until_terminated")
     serving, queries = _app_queries(spark, tables_dir, root, AVAILABLE_NOW)

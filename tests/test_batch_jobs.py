@@ -9,6 +9,7 @@ import pytest
 from logpulse.plans import archive_jobs as A
 from logpulse.plans import reference_sql as R
 from logpulse.plans import serving_jobs as S
+from logpulse.plans import stream_jobs as SJ
 from logpulse.plans import topic_jobs as J
 from oracle import assert_matches_sql
 
@@ -52,6 +53,7 @@ CASES = [
     (A.decode_archive_lines, R.DECODE_ARCHIVE_LINES_SQL),
     (A.rejected_archive_lines, R.REJECTED_ARCHIVE_LINES_SQL),
     (A.level_counts_archive, R.LEVEL_COUNTS_ARCHIVE_SQL),
+    (SJ.level_counts_replay_batch, R.REPLAY_CHANGELOG_SQL),
 ]
 
 
