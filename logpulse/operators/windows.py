@@ -10,7 +10,7 @@ a hot level or a hot window cannot skew the exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logpulse.config import COUNT_COLUMNS, LEVELS, WINDOW_SIZE, WINDOW_SLIDE
@@ -87,3 +87,49 @@ def error_waves(counts: DataFrame, min_events: int = 5,
                    & (F.col("error_count") > F.lit(share) * F.col("total")))
             .withColumn("error_share",
                         (F.col("error_count") / F.col("total")).cast("double")))
+
+
+def error_wave_episodes(counts: DataFrame, min_events: int = 5, share: float = 0.5,
+                        slide_seconds: int = 15) -> DataFrame:
+    """Merge runs of consecutive ERROR-dominated windows into episodes.
+
+    Dominated windows (see :func:`error_waves`) whose starts follow each
+    other every ``slide_seconds`` form one episode: ``episode_start`` (start
+    of its first window), ``episode_end`` (end of its last), ``windows``,
+    ``max_error_count`` and ``peak_error_share``.
+
+    Runs are found per UTC day with a window partitioned by day, so no sort
+    spans the whole input; runs that touch midnight are then joined across
+    days on the small table of per-day runs.
+    """
+    step = slide_seconds * 1_000_000
+    per_day_slots = 86_400 // slide_seconds
+    waves = error_waves(counts, min_events, share).select(
+        F.expr(f"unix_micros(window_start) div {step}").alias("slot"),
+        "window_end", "error_count", "error_share")
+    waves = waves.withColumn("day", F.expr(f"floor(slot / {per_day_slots})"))
+    in_day = Window.partitionBy("day").orderBy("slot")
+    starts = F.coalesce(F.col("slot") - F.lag("slot").over(in_day) != 1, F.lit(True))
+    runs = (waves.withColumn("_new", starts.cast("int"))
+            .withColumn("_run", F.sum("_new").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("day", "_run")
+            .agg(F.min("slot").alias("first_slot"), F.max("slot").alias("last_slot"),
+                 F.count(F.lit(1)).alias("windows"),
+                 F.max("window_end").alias("episode_end"),
+                 F.max("error_count").alias("max_error_count"),
+                 F.max("error_share").alias("peak_error_share")))
+    # One row per run: far fewer than windows.  A run continues the previous
+    # day's run when it starts right after it; chains over days are numbered
+    # by a running count of run starts in time order.
+    prev_last = F.lag("last_slot").over(Window.orderBy("first_slot"))
+    chained = runs.withColumn(
+        "_episode", F.sum(F.coalesce(F.col("first_slot") - prev_last != 1, F.lit(True))
+                          .cast("int")).over(Window.orderBy("first_slot")
+                                             .rowsBetween(Window.unboundedPreceding, 0)))
+    return (chained.groupBy("_episode")
+            .agg(F.min("first_slot").alias("_first"), F.max("episode_end").alias("episode_end"),
+                 F.sum("windows").cast("bigint").alias("windows"),
+                 F.max("max_error_count").alias("max_error_count"),
+                 F.max("peak_error_share").alias("peak_error_share"))
+            .select(F.timestamp_micros(F.col("_first") * F.lit(step)).alias("episode_start"),
+                    "episode_end", "windows", "max_error_count", "peak_error_share"))

@@ -374,3 +374,20 @@ QUALIFY row_number() OVER (PARTITION BY window_start ORDER BY batch_id DESC) = 1
 LEVEL_COUNTS_FIRST_BATCH_SQL = f"""SELECT batch_id, window_start, window_end,
        debug_count, info_count, warn_count, error_count
 FROM ({TOPIC_BACKFILL_SERVING_SQL})"""
+
+ERROR_WAVE_EPISODES_SQL = f"""WITH waves AS ({ERROR_WAVE_WINDOWS_SQL}),
+slots AS (
+  SELECT epoch_us(window_start) // 15000000 AS slot, window_end, error_count, error_share
+  FROM waves
+), gaps AS (
+  SELECT *, CASE WHEN slot - lag(slot) OVER (ORDER BY slot) = 1 THEN 0 ELSE 1 END AS new_episode
+  FROM slots
+), marked AS (
+  SELECT *, sum(new_episode) OVER (ORDER BY slot ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+            AS episode
+  FROM gaps
+)
+SELECT make_timestamp(min(slot) * 15000000) AS episode_start, max(window_end) AS episode_end,
+       count(*) AS windows, max(error_count) AS max_error_count,
+       max(error_share) AS peak_error_share
+FROM marked GROUP BY episode"""

@@ -122,6 +122,12 @@ def error_wave_windows(spark: SparkSession, tables_dir: str, min_events: int = 5
     return windows.error_waves(level_counts(spark, tables_dir), min_events, share)
 
 
+def error_wave_episodes(spark: SparkSession, tables_dir: str, min_events: int = 5,
+                        share: float = 0.5) -> DataFrame:
+    """Error waves: runs of consecutive ERROR-dominated sliding windows."""
+    return windows.error_wave_episodes(level_counts(spark, tables_dir), min_events, share)
+
+
 def watermark_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hourly replay batch: records, greatest event time, watermark and cutoff."""
     return replay.watermark_progress(

@@ -29,6 +29,7 @@ CASES = [
     (J.level_counts_tumbling, R.LEVEL_COUNTS_TUMBLING_SQL),
     (J.level_share_per_window, R.LEVEL_SHARE_PER_WINDOW_SQL),
     (J.error_wave_windows, R.ERROR_WAVE_WINDOWS_SQL),
+    (J.error_wave_episodes, R.ERROR_WAVE_EPISODES_SQL),
     (J.watermark_progress, R.WATERMARK_PROGRESS_SQL),
     (J.watermark_dropped_rows, R.WATERMARK_DROPPED_ROWS_SQL),
     (J.decoded_log_store, R.DECODED_LOG_STORE_SQL),

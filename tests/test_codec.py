@@ -104,3 +104,22 @@ def test_encoding_round_trips(spark, events):
     assert sorted((r.us, r.level, r.message) for r in back) == want
     keys = [r.key for r in encoded.collect()]
     assert all(len(k.split(".")[1]) == 6 for k in keys)
+
+
+def test_error_wave_episodes_merge_runs_across_midnight(spark):
+    from logpulse.operators.windows import error_wave_episodes
+
+    midnight = 1741046400  # 2025-03-04 00:00:00 UTC
+    starts = [midnight - 30, midnight - 15, midnight, midnight + 15, midnight + 300]
+    rows = [(dt.datetime.fromtimestamp(s, UTC), dt.datetime.fromtimestamp(s + 30, UTC),
+             0, 1, 0, 9 + i) for i, s in enumerate(starts)]
+    rows.append((dt.datetime.fromtimestamp(midnight + 30, UTC),
+                 dt.datetime.fromtimestamp(midnight + 60, UTC), 5, 5, 0, 1))
+    counts = spark.createDataFrame(rows, "window_start timestamp, window_end timestamp, "
+                                         "debug_count long, info_count long, warn_count long, "
+                                         "error_count long")
+    got = sorted((r.s, r.e, r.windows, r.max_error_count) for r in error_wave_episodes(counts)
+                 .select(F.unix_seconds("episode_start").alias("s"),
+                         F.unix_seconds("episode_end").alias("e"), "windows",
+                         "max_error_count").collect())
+    assert got == [(midnight - 30, midnight + 45, 4, 12), (midnight + 300, midnight + 330, 1, 13)]
