@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logpulse.config import LEVELS, WATERMARK_DELAY, WINDOW_SIZE, WINDOW_SLIDE
-from logpulse.operators.windows import assign_windows, level_count_columns
 
 
 def batch_hours(events: DataFrame, batch_col: str = "broker_time") -> DataFrame:
@@ -47,28 +46,86 @@ def watermark_progress(events: DataFrame, delay: str = WATERMARK_DELAY,
         F.lag("watermark", 2).over(Window.orderBy("batch_id")).alias("cutoff"))
 
 
-def _pairs_with_cutoff(events: DataFrame, delay: str, size: str, slide: str,
-                       batch_col: str) -> tuple[DataFrame, DataFrame]:
-    progress = watermark_progress(events, delay, batch_col)
-    hourly = events.withColumn("batch_hour", F.date_trunc("hour", batch_col))
-    pairs = assign_windows(hourly.where(F.col("event_time").isNotNull()),
-                           "event_time", size, slide)
+def _interval_us(text: str) -> int:
+    value, unit = text.split()
+    scale = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600,
+             "hours": 3600, "day": 86400, "days": 86400}[unit]
+    return int(float(value) * scale * 1_000_000)
+
+
+def hourly_window_summary(events: DataFrame, size: str = WINDOW_SIZE,
+                          slide: str = WINDOW_SLIDE, batch_col: str = "broker_time",
+                          levels=LEVELS) -> DataFrame:
+    """One pass over the events: a small table keyed by ``(batch_hour, window_start)``.
+
+    Each event gives one row with a null window (counted in ``records``, its
+    time in ``max_event_time``) and, when timed, one row per window it falls
+    in (counted in ``pairs`` and in the level counts).  Grouping by hour and
+    window leaves about one row per window and hour, so everything the replay
+    model needs comes from a single scan with one partial-aggregated exchange.
+    """
+    size_us, slide_us = _interval_us(size), _interval_us(slide)
+    n = -(-size_us // slide_us)
+    t = F.unix_micros("event_time")
+    first = t - F.pmod(t, F.lit(slide_us))
+    entries = [F.struct(F.lit(True).alias("record"), F.lit(None).cast("bigint").alias("start"))]
+    for k in range(n):
+        start = first - F.lit(k * slide_us)
+        entries.append(F.struct(F.lit(False).alias("record"),
+                                F.when(t < start + F.lit(size_us), start).alias("start")))
+    hourly = events.select(F.date_trunc("hour", batch_col).alias("batch_hour"),
+                           "event_time", "level",
+                           F.explode(F.array(*entries)).alias("_e"))
+    rows = hourly.where(F.col("_e.record") | F.col("_e.start").isNotNull()).select(
+        "batch_hour", "event_time", "level", F.col("_e.record").alias("_record"),
+        F.timestamp_micros("_e.start").alias("window_start"))
+    pair = ~F.col("_record")
+    summary = rows.groupBy("batch_hour", "window_start").agg(
+        F.count_if(F.col("_record")).alias("records"),
+        F.max(F.when(F.col("_record"), F.col("event_time"))).alias("max_event_time"),
+        F.count_if(pair).alias("pairs"),
+        *[F.count_if(pair & (F.col("level") == F.lit(lv))).alias(f"{lv.lower()}_count")
+          for lv in levels])
+    return summary.withColumn("window_end", F.col("window_start") + F.expr(f"INTERVAL {size}"))
+
+
+def _progress_from_summary(summary: DataFrame, delay: str) -> DataFrame:
+    hours = (summary.where(F.col("window_start").isNull())
+             .select("batch_hour", "records", "max_event_time"))
+    order = Window.orderBy("batch_hour")
+    numbered = hours.withColumn("batch_id", (F.row_number().over(order) - 1).cast("bigint"))
+    upto = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
+    with_wm = numbered.withColumn(
+        "watermark", F.max("max_event_time").over(upto) - F.expr(f"INTERVAL {delay}"))
+    return with_wm.select(
+        "batch_id", "batch_hour", "records", "max_event_time", "watermark",
+        F.lag("watermark", 2).over(Window.orderBy("batch_id")).alias("cutoff"))
+
+
+def _pairs_with_cutoff(summary: DataFrame, progress: DataFrame) -> DataFrame:
+    """Per hour and window: the pair counts, the batch and whether the pairs are late.
+
+    A pair is late when ``window_end <= cutoff`` of its batch, which depends
+    only on the batch and the window, so all pairs of a row share the answer.
+    """
+    pairs = summary.where(F.col("window_start").isNotNull())
     joined = pairs.join(progress.select("batch_hour", "batch_id", "cutoff"), "batch_hour")
     late = F.coalesce(F.col("window_end") <= F.col("cutoff"), F.lit(False))
-    return joined.withColumn("_late", late), progress
+    return joined.withColumn("_late", late)
 
 
 def watermark_dropped_rows(events: DataFrame, delay: str = WATERMARK_DELAY,
                            size: str = WINDOW_SIZE, slide: str = WINDOW_SLIDE,
                            batch_col: str = "broker_time") -> DataFrame:
     """Per batch: ``batch_id, batch_hour, dropped_rows``, the late (event, window) pairs."""
-    pairs, progress = _pairs_with_cutoff(events, delay, size, slide, batch_col)
-    dropped = (pairs.where("_late").groupBy("batch_id")
-               .agg(F.count(F.lit(1)).alias("dropped_rows")))
-    return (progress.select("batch_id", "batch_hour")
-            .join(dropped, "batch_id", "left")
-            .select("batch_id", "batch_hour",
-                    F.coalesce("dropped_rows", F.lit(0)).cast("bigint").alias("dropped_rows")))
+    summary = hourly_window_summary(events, size, slide, batch_col)
+    progress = _progress_from_summary(summary, delay)
+    # Every hour has its marker row, so every batch appears, also without drops.
+    joined = summary.join(progress.select("batch_hour", "batch_id", "cutoff"), "batch_hour")
+    late = F.coalesce(F.col("window_end") <= F.col("cutoff"), F.lit(False))
+    return (joined.groupBy("batch_id", "batch_hour")
+            .agg(F.sum(F.when(late, F.col("pairs")).otherwise(F.lit(0)))
+                 .cast("bigint").alias("dropped_rows")))
 
 
 def replay_changelog(events: DataFrame, delay: str = WATERMARK_DELAY,
@@ -79,14 +136,14 @@ def replay_changelog(events: DataFrame, delay: str = WATERMARK_DELAY,
     ``batch_id, window_start, window_end`` and cumulative level counts for
     every batch and window that received a kept pair in that batch.
     """
-    pairs, _ = _pairs_with_cutoff(events, delay, size, slide, batch_col)
-    per_batch = (pairs.where(~F.col("_late"))
-                 .groupBy("batch_id", "window_start", "window_end")
-                 .agg(*level_count_columns("level", levels)))
-    # At most one row per batch and window remains, so a hot window holds at
-    # most one row per hour here.
+    summary = hourly_window_summary(events, size, slide, batch_col, levels)
+    progress = _progress_from_summary(summary, delay)
+    counts = [f"{lv.lower()}_count" for lv in levels]
+    per_batch = (_pairs_with_cutoff(summary, progress)
+                 .where(~F.col("_late") & (F.col("pairs") > 0))
+                 .select("batch_id", "window_start", "window_end", *counts))
+    # One row per batch and window: a hot window holds at most one row per hour.
     so_far = (Window.partitionBy("window_start", "window_end").orderBy("batch_id")
               .rowsBetween(Window.unboundedPreceding, 0))
-    counts = [f"{lv.lower()}_count" for lv in levels]
     return per_batch.select("batch_id", "window_start", "window_end",
                             *[F.sum(c).over(so_far).cast("bigint").alias(c) for c in counts])
