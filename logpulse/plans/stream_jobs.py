@@ -224,6 +224,7 @@ def stream_restart_recovery(spark: SparkSession, tables_dir: str,
     except StreamingQueryException as exc:
         log.warning("replay stopped, restarting from its checkpoint: %s",
                     str(exc).splitlines()[0])
+        spark.streams.resetTerminated()
     replay.run(BatchWriter([parquet_sink(path)]))
     return _changelog(spark, path)
 
@@ -313,7 +314,14 @@ def dashboard_refresh_after_batch(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def _topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The topic's records as a stream from the earliest record: all in the first batch."""
+    """The topic's records as a stream from the earliest record: all in the first batch.
+
+    The table is a folder of Parquet files, or one file, which a file stream
+    reads through its parent folder with a name filter.
+    """
+    path = table_path(tables_dir, "log_messages")
+    if store.is_dir(spark, path):
+        return spark.readStream.schema(RECORD_SCHEMA).parquet(path)
     return (spark.readStream.schema(RECORD_SCHEMA)
             .option("pathGlobFilter", "log_messages.parquet")
             .parquet(tables_dir.rstrip("/")))

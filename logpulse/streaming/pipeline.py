@@ -145,13 +145,21 @@ def spark_of(df: DataFrame) -> SparkSession:
     return df.sparkSession
 
 
-def run_until_terminated(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Block until any query stops or fails, then until all are done.
-
-    A failure of any query is raised; the others are stopped first.
+def run_until_terminated(spark: SparkSession, queries: list[StreamingQuery],
+                         poll_seconds: float = 0.5) -> None:
+    """Block until any of ``queries`` stops or fails.
+
+    A failure is raised after the other queries are stopped.  When a query
+    ends normally (a bounded trigger such as ``availableNow``), the others are
+    waited for, so every output is complete on return.  Only the given
+    queries are watched, not other queries of the session.
     """
     try:
-        spark.streams.awaitAnyTermination()
+        while all(q.isActive for q in queries):
+            queries[0].awaitTermination(poll_seconds)
+            for q in queries:
+                if q.exception() is not None:
+                    raise q.exception()
         for q in queries:
             q.awaitTermination()
     except Exception:
@@ -159,5 +167,3 @@ def run_until_terminated(spark: SparkSession, queries: list[StreamingQuery]) ->
             if q.isActive:
                 q.stop()
         raise
-    finally:
-        spark.streams.resetTerminated()

@@ -165,3 +165,68 @@ def test_dashboard_refresh_equals_full_recomputation(spark, topic_dir):
         have = {(r.level, r.log_count, r.percent)
                 for r in got.where(F.col("batch_id") == batch).collect()}
         assert have == want, batch
+
+
+def _all_windows(spark, topic_dir):
+    from logpulse.operators.windows import level_counts
+
+    events = decode_records(spark.read.parquet(os.path.join(topic_dir, "log_messages.parquet")))
+    return {0: _as_map(level_counts(events), with_batch=False)}
+
+
+@pytest.mark.parametrize("job", [SJ.stream_level_counts_app, SJ.run_until_terminated_app,
+                                 SJ.processing_time_trigger])
+def test_whole_topic_arrives_in_the_first_batch(spark, topic_dir, job):
+    assert _as_map(job(spark, topic_dir)) == _all_windows(spark, topic_dir)
+
+
+def test_console_prints_every_changed_window(spark, topic_dir, capfd):
+    got = SJ.console_window_updates(spark, topic_dir)
+    out = capfd.readouterr().out
+    assert "Batch: 0" in out
+    assert out.count("2024-01-01 00:0") >= got.count()
+
+
+def test_stream_quarantine_and_decoded_table_split_every_record(spark, topic_dir):
+    bad = [(None, b"not json", "server-logs", 1, 100,
+            dt.datetime(2024, 1, 1, 0, 50, tzinfo=UTC), 0)]
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame(_records(EVENTS, bad), RECORD_SCHEMA).coalesce(1).write.parquet(
+        os.path.join(folder, "log_messages.parquet"))
+    decoded = SJ.decode_stream_quarantine(spark, folder)
+    assert decoded.count() == len(EVENTS)
+    assert decoded.where("offset = 100").count() == 0
+
+
+def test_raw_archive_keeps_bytes_once_after_a_rerun(spark, topic_dir):
+    got = SJ.raw_topic_stream_archive(spark, topic_dir)
+    assert got.count() == len(EVENTS)
+    assert got.select("broker_date").distinct().count() == 1
+
+
+def test_streamed_publishing_equals_batch_publishing(spark):
+    from logpulse.functions.codec import ARCHIVE_LINE_SCHEMA
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landed = [dt.datetime(2025, 3, 3, h, 10, tzinfo=UTC) for h in (1, 1, 2, 5)]
+    # Made-up archive lines: two files, a repeated file, a blank and a cut line.
+    lines = [
+        ("a/h-00.jsonl", 1, '{"timestamp": 1740963600.5, "level": "INFO", "message": "x"}', landed[0]),
+        ("a/h-00.jsonl", 2, '{"timestamp": 1740963601, "level": "ERROR"}\r', landed[0]),
+        ("a/h-00.jsonl", 3, "", landed[0]),
+        ("a/g-00.jsonl", 1, '{"timestamp": 1740963602.25, "level": "warn"}', landed[1]),
+        ("a/g-01.jsonl", 1, '{"timestamp": 1740967200.000001, "level": "DEBUG", "message": "é"}',
+         landed[2]),
+        ("retry/a/h-00.jsonl", 1, '{"timestamp": 1740963600.5, "level": "INFO", "message": "x"}',
+         landed[3]),
+        ("retry/a/h-00.jsonl", 2, '{"timestamp": 1740963601, "lev', landed[3]),
+    ]
+    spark.createDataFrame(lines, ARCHIVE_LINE_SCHEMA).coalesce(1).write.parquet(
+        os.path.join(folder, "log_archive.parquet"))
+    batch = sorted(tuple(r) for r in SJ.archive_publish_topic(spark, folder).collect())
+    streamed = sorted(tuple(r) for r in SJ.stream_publish_topic(spark, folder).collect())
+    assert streamed == batch and len(batch) == 4
+    keys = sorted(k for k, _ in batch)
+    assert keys == ["1740963600.500000", "1740963600.500000", "1740963601.000000",
+                    "1740967200.000001"]
+    assert json.loads(dict(batch)["1740963601.000000"])["message"] == "Sample ERROR log"
