@@ -74,7 +74,7 @@ def timeline_recent(spark: SparkSession, tables_dir: str,
 
 
 def timeline_as_stored(spark: SparkSession, tables_dir: str, n: int = 50) -> DataFrame:
-    """The first stored rows in write order, as the original panel showed them."""
+    """The first stored rows in write order, superseded revisions included."""
     return serving.timeline_as_stored(_stored(spark, tables_dir), n)
 
 

@@ -36,7 +36,7 @@ from logpulse.sinks.jdbc import JdbcServingTable
 from logpulse.sinks.topic import encode_events, publish_table, publish_table_stream, read_published
 from logpulse.sources.archive import read_archive_table
 from logpulse.sources.topic import read_records
-from logpulse.streaming.pipeline import (
+from logpulse.streaming.counting import (
     BatchWriter,
     run_until_terminated,
     start_counts_query,
@@ -206,7 +206,7 @@ def serving_fanout_two_sinks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sink_failure_log_and_continue(spark: SparkSession, tables_dir: str,
                                   failing_batch: int = 3) -> DataFrame:
-    """The original failure policy: a failed batch write is logged and skipped."""
+    """The log-and-continue policy: a failed batch write is logged and skipped."""
     replay = TopicReplay(spark, tables_dir, "sink_failure_log_and_continue")
     path = f"{replay.root}/serving"
     sink = failing_sink(parquet_sink(path), failing_batch)

@@ -8,9 +8,9 @@ decoding and state are shared by all outputs.
 
 Failure policy: by default a failed write raises, the query stops, and a
 restart from the checkpoint runs the same batch again; the sinks overwrite
-their own batch, so nothing is lost or repeated.  ``on_error="log"`` keeps
-the original behaviour instead: the error is logged with the batch number
-and the stream goes on without that batch's rows.
+their own batch, so nothing is lost or repeated.  ``on_error="log"`` selects
+log-and-continue instead: the error is logged with the batch number and the
+stream goes on without that batch's rows.
 """
 
 from __future__ import annotations
