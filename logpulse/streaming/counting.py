@@ -123,18 +123,21 @@ def start_counts_query(counts: DataFrame, writer: BatchWriter, checkpoint: str,
     partitions on the first start; the state holds only windows the
     watermark has not closed, so a few partitions serve any input volume.
     A ``replay`` runs no extra micro-batches between input files, so batch
-    numbers follow the input hours.
+    numbers follow the input hours.  A bounded trigger in update mode runs
+    none either: such a batch only evicts state and emits nothing.
     """
     if not checkpoint:
         raise ValueError("a checkpoint location is required")
+    trigger = trigger or {"processingTime": "15 seconds"}
+    bounded = any(k in trigger for k in ("availableNow", "once"))
     confs = {}
     if state_partitions:
         confs["spark.sql.shuffle.partitions"] = str(state_partitions)
-    if replay:
+    if replay or (bounded and output_mode == "update"):
         confs["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
     w = (counts.writeStream.outputMode(output_mode).foreachBatch(writer)
          .option("checkpointLocation", checkpoint)
-         .trigger(**(trigger or {"processingTime": "15 seconds"})))
+         .trigger(**trigger))
     if name:
         w = w.queryName(name)
     with session_confs(spark_of(counts), confs):
