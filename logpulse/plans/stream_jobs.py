@@ -244,56 +244,46 @@ class DashboardRefresh:
     The views need only the newest ``n`` windows' latest revisions.  A window
     among the newest ``n`` after a batch either changed in that batch or was
     already among the newest ``n`` before it, so merging the previous view
-    (at most ``n`` rows, kept on the driver) with the batch's rows gives the
-    exact new view: each refresh costs the same however long the serving
-    table grows.  Every refresh is stored in its own folder tagged with its
-    batch; the last one is read back when the sink is created again.
+    (at most ``n`` rows, read from its own folder) with the batch's rows
+    gives the exact new view: each refresh costs the same however long the
+    serving table grows.  Every refresh is stored in its own folder tagged
+    with its batch, and the newest one is found again after a restart.
     """
 
-    _VIEW = ["revision_batch_id", "start_us", "end_us", *COUNT_COLUMNS]
-
     def __init__(self, spark: SparkSession, path: str, n: int = 50):
         self.spark = spark
         self.path = path
         self.n = n
-        self.current: list = []
+        self.last_batch = None
         if store.path_exists(spark, f"{path}/timeline"):
-            last = spark.read.parquet(f"{path}/timeline").agg(F.max("batch_id")).first()[0]
-            if last is not None:
-                self.current = [tuple(r) for r in spark.read.parquet(
-                    f"{path}/timeline/batch_id={last}").select(*self._VIEW).collect()]
+            self.last_batch = spark.read.parquet(f"{path}/timeline").agg(
+                F.max("batch_id")).first()[0]
 
-    def _schema(self) -> str:
-        return ", ".join(f"{c} bigint" for c in self._VIEW)
+    def _view(self, batch_id: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/timeline/batch_id={batch_id}")
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
         fresh = rows.select(*CHANGELOG_COLUMNS)
-        if self.current:
-            previous = self.spark.createDataFrame(self.current, self._schema()).select(
-                F.col("revision_batch_id").alias("batch_id"),
-                F.timestamp_micros("start_us").alias("window_start"),
-                F.timestamp_micros("end_us").alias("window_end"), *COUNT_COLUMNS)
+        if self.last_batch is not None:
+            previous = self._view(self.last_batch).select(
+                F.col("revision_batch_id").alias("batch_id"), "window_start", "window_end",
+                *COUNT_COLUMNS)
             fresh = previous.unionByName(fresh)
         newest = (views.latest_revisions(fresh, order_col="batch_id")
                   .orderBy(F.col("window_start").desc(), F.col("window_end").desc())
                   .limit(self.n))
-        self.current = [tuple(r) for r in newest.select(
-            F.col("batch_id").alias("revision_batch_id"),
-            F.unix_micros("window_start").alias("start_us"),
-            F.unix_micros("window_end").alias("end_us"), *COUNT_COLUMNS).collect()]
-        view = self.spark.createDataFrame(self.current, self._schema()).coalesce(1)
-        view.write.mode("overwrite").parquet(f"{self.path}/timeline/batch_id={batch_id}")
-        timeline = view.select(F.col("revision_batch_id").alias("batch_id"),
-                               F.timestamp_micros("start_us").alias("window_start"),
-                               F.timestamp_micros("end_us").alias("window_end"), *COUNT_COLUMNS)
+        (newest.select(F.col("batch_id").alias("revision_batch_id"), "window_start",
+                       "window_end", *COUNT_COLUMNS)
+         .coalesce(1).write.mode("overwrite").parquet(f"{self.path}/timeline/batch_id={batch_id}"))
+        timeline = self._view(batch_id).withColumnRenamed("revision_batch_id", "batch_id")
         (views.level_distribution(timeline, order_col="batch_id").coalesce(1)
          .write.mode("overwrite").parquet(f"{self.path}/distribution/batch_id={batch_id}"))
+        self.last_batch = batch_id
 
     def timeline(self) -> DataFrame:
         """Every stored timeline refresh: ``batch_id`` then the timeline columns."""
         return (self.spark.read.parquet(f"{self.path}/timeline")
-                .select("batch_id", F.timestamp_micros("start_us").alias("window_start"),
-                        F.timestamp_micros("end_us").alias("window_end"), "info_count",
+                .select("batch_id", "window_start", "window_end", "info_count",
                         "error_count", "debug_count", "warn_count"))
 
 
