@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logpulse.config import run_dir, table_path
-from logpulse.llm import fingerprints, pieces, source_mix, token_files, vector_search
+from logpulse.llm import (
+    fingerprints, language_model, languages, near_duplicates, passages, pieces, quality, source_mix, token_files,
+    vector_search)
 
 END_ID = 1
 
@@ -25,6 +27,11 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _fold(folds: int) -> Column:
+    """A fixed random fold of each document."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 best other vectors for each one whose id is divisible by 20."""
     vectors = _read(spark, tables_dir, "embeddings", "vec_id", "embedding")
@@ -60,3 +67,43 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint every document, an edited form of it and the next document."""
     return fingerprints.compare_with_next(_read(spark, tables_dir, "documents", "doc_id", "text"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove every passage of 13 words or more that an earlier document holds."""
+    kept = passages.remove_repeated(_read(spark, tables_dir, "documents", "doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed",
+                       F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents by links of at least 75 % common five-word shingles."""
+    return near_duplicates.near_duplicate_groups(_read(spark, tables_dir, "documents", "doc_id", "text"))
+
+
+def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document with a model of nine tenths of them."""
+    held_out = _fold(10) == 0
+    scores = language_model.score_texts(_read(spark, tables_dir, "documents", "doc_id", "text"), ~held_out)
+    return scores.withColumn("held_out", held_out)
+
+
+GOOD = 0.3  # documents scored at least this are kept
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document's quality, learning from four fifths of the labels."""
+    held_out = _fold(5) == 0
+    labels = _read(spark, tables_dir, "labels", "doc_id", "quality").where(~held_out)
+    scores = quality.score_quality(_read(spark, tables_dir, "documents", "doc_id", "text"),
+                                   labels.select("doc_id", F.col("quality").alias("label")))
+    return scores.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict every document's language, learning from three quarters of them."""
+    held_out = _fold(4) == 2
+    documents = _read(spark, tables_dir, "documents", "doc_id", "text", "lang")
+    return (languages.tag_languages(documents.select("doc_id", "text"), documents.where(~held_out))
+            .select("doc_id", held_out.alias("held_out"), "lang_pred", "score"))

@@ -77,14 +77,16 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return text, at - at[0]
 
 
-def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of whole rows with about ``most`` bytes of text each."""
+def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES,
+           rows: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of at most ``rows`` whole rows with about ``most`` bytes of text."""
     if not batch.num_rows:
         return
     _, at = utf8(batch.column(column))
     start = 0
     while start < batch.num_rows:
         end = max(start + 1, int(np.searchsorted(at, at[start] + most, side="right")) - 1)
+        end = min(end, start + rows)
         yield batch.slice(start, end - start)
         start = end
 
