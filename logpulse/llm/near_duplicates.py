@@ -5,8 +5,8 @@
    with too few shared ones are done.
 2. Equal sets count once.  The others meet under their rarest shared shingles:
    two sets that are similar enough must have one of those in common.
-3. Each set is first compared with the first of the sets it meets, which joins
-   most groups of near copies with one comparison a document.
+3. Each set is first compared with one of the sets it meets, a few times over,
+   which joins most groups of near copies with few comparisons a document.
 4. Sets that still meet another component are indexed as points: shingles are
    hashed into ``GROUPS`` groups, and the counts are the coordinates.  Two
    points share at most the sum of their coordinates' minima, and so do two
@@ -34,8 +34,9 @@ from logpulse.llm.components import connected_components
 from logpulse.llm.exchange import answers_of, chunked, exchange, join_answers, key_range
 from logpulse.llm.words import Words, mix, rolling, slices, span_hash, windows
 
-GROUPS = 64
+GROUPS = 256
 LEAF = 64
+STARS = 3  # rounds of single comparisons before the search for all pairs
 MEET_IN_BLOCK = 2048  # sets that one task compares with each other
 _ID_BITS = np.uint64(54)
 _ID_MASK = np.uint64(2**54 - 1)
@@ -60,16 +61,16 @@ def pairs_within_reach(points: np.ndarray, sizes: np.ndarray, labels: np.ndarray
     """Pairs of points with different labels whose summed minima allow the threshold."""
     # inter >= p/100 * union  <=>  (100 + p) * inter >= p * (size + size)
     order = np.lexsort((points.argmax(axis=1), sizes))
-    points, sizes, labels = points[order].astype(np.int64), sizes[order].astype(np.int64), labels[order]
+    points, sizes, labels = points[order].astype(np.uint16), sizes[order].astype(np.int64), labels[order]
     begins = np.arange(0, len(order), LEAF)
     tops = np.maximum.reduceat(points, begins, axis=0) if len(order) else points
     least = sizes[begins]
     left, right = [], []
     for i, begin in enumerate(begins):
-        reach = np.minimum(tops[i], tops[i:]).sum(axis=1)
+        reach = np.minimum(tops[i], tops[i:]).sum(axis=1, dtype=np.int64)
         for j in i + np.flatnonzero((100 + percent) * reach >= percent * (least[i] + least[i:])):
             a, b = slice(begin, begin + LEAF), slice(begins[j], begins[j] + LEAF)
-            shared = np.minimum(points[a][:, None], points[b][None]).sum(axis=2)
+            shared = np.minimum(points[a][:, None], points[b][None]).sum(axis=2, dtype=np.int32).astype(np.int64)
             x, y = np.nonzero(((100 + percent) * shared >= percent * (sizes[a][:, None] + sizes[b]))
                               & (labels[a][:, None] != labels[b]))
             left.append(order[begin + x])
@@ -121,7 +122,7 @@ def _described(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     shared = np.flatnonzero(own_often > 1)
                     first = shared[np.lexsort((own_keys[shared], own_often[shared]))[:spare + 1]]
                     digest = np.array([n, mix(own).sum(), np.bitwise_xor.reduce(mix(own + np.uint64(7)))], np.uint64)
-                    point = np.bincount((own % np.uint64(GROUPS)).astype(int), minlength=GROUPS).astype("<u4")
+                    point = np.bincount((own % np.uint64(GROUPS)).astype(int), minlength=GROUPS).astype("<u2")
                     out.append((doc_id, n, digest.tobytes(), np.unique(own_keys[first]).astype(np.int64),
                                 point.tobytes(), own.tobytes()))
         names = [part.split()[0] for part in _SETS.split(", ")]
@@ -165,20 +166,26 @@ def near_duplicate_groups(df: DataFrame, size: int = 5, percent: int = 75, doc_i
     sets = candidates.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     met = kept(sets.select("doc_id", F.explode("rarest").alias("key")), "met")
 
-    firsts = met.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last")
-    stars = (met.join(firsts.select("key", "hub"), "key").where("hub < doc_id")
-             .groupBy("doc_id").agg(F.min("hub").alias("a")).select("a", F.col("doc_id").alias("b")))
-    links = kept(_verified(stars, sets, percent), "star-links")
-
-    joined = connected_components(links)
-    label = F.coalesce("component", "doc_id").alias("label")
-    labelled = met.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("key", "doc_id", label)
-    open_keys = (labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"),
-                                             F.count("*").alias("members")).where("low < high")
-                 .select("key", F.ceil(F.col("members") / MEET_IN_BLOCK).cast("int").alias("blocks")))
+    links = spark.createDataFrame([], "a long, b long")
+    open_sets = met.withColumn("label", F.col("doc_id"))
+    for attempt in range(STARS):
+        # Every set tries one other set that it meets in another component.
+        order = F.col("doc_id") if attempt == 0 else F.xxhash64("doc_id", F.lit(attempt))
+        hubs = open_sets.groupBy("key").agg(F.min_by(F.struct("doc_id", "label"), order).alias("hub"))
+        stars = (open_sets.join(hubs, "key").where("label <> hub.label").groupBy("doc_id")
+                 .agg(F.min("hub.doc_id").alias("b")).select(F.col("doc_id").alias("a"), "b"))
+        links = links.unionByName(kept(_verified(stars, sets, percent), f"star-links-{attempt}"))
+        labels = connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("label"))
+        labelled = (open_sets.drop("label").join(labels, "doc_id", "left")
+                    .select("key", "doc_id", F.coalesce("label", "doc_id").alias("label")))
+        several = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"),
+                                              F.count("*").alias("members")).where("low < high")
+        open_sets = kept(labelled.join(several.select("key", "members"), "key"), f"open-{attempt}")
+
     # Sets of a large group meet block by block: a set goes to every pair of blocks with its own.
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    meeting = (labelled.join(open_keys, "key").withColumn("own", own)
+    blocks = F.ceil(F.col("members") / MEET_IN_BLOCK).cast("int")
+    meeting = (open_sets.withColumn("blocks", blocks)
+               .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                .select(F.concat_ws("-", "key", F.least("own", "other"), F.greatest("own", "other")).alias("meeting"),
                        "doc_id", "label")
@@ -186,7 +193,7 @@ def near_duplicate_groups(df: DataFrame, size: int = 5, percent: int = 75, doc_i
 
     def search(table: pa.Table) -> pa.Table:
         ids = np.asarray(table["doc_id"])
-        points = np.frombuffer(b"".join(table["point"].to_pylist()), "<u4").reshape(-1, GROUPS)
+        points = np.frombuffer(b"".join(table["point"].to_pylist()), "<u2").reshape(-1, GROUPS)
         x, y = pairs_within_reach(points, np.asarray(table["n_shingles"]), np.asarray(table["label"]), percent)
         pairs = np.unique(np.sort(np.stack([ids[x], ids[y]], axis=1), axis=1), axis=0)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
