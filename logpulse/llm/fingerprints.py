@@ -29,6 +29,7 @@ KMER = 8
 BINS = 64
 _ITEMS = 256
 _ROWS = 512  # rows handled at once; a row number must fit ten bits
+_HASH = np.uint64(2**54 - 1)  # the part of a sort key below the row number
 _SCALE = np.uint64(0xD1B54A32D192ED03)
 
 
@@ -60,7 +61,7 @@ def _sketch(texts: list[str]) -> np.ndarray:
     same = keys[order]
     number = np.arange(len(order)) - np.searchsorted(same, same)
     items = np.empty(len(order), np.uint64)
-    items[order] = mix(same + number.astype(np.uint64) * _SCALE) >> np.uint64(10)
+    items[order] = mix((same & _HASH) + number.astype(np.uint64) * _SCALE) >> np.uint64(10)
     keys = (rows << np.uint64(54)) | items  # the top bits of an item are its bin
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
