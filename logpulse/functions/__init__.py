@@ -4,7 +4,7 @@ from logpulse.functions.codec import (
     ARCHIVE_LINE_SCHEMA,
     PAYLOAD_SCHEMA,
     RECORD_SCHEMA,
-    decode_payload,
+    event_time_of,
     encode_key,
     encode_value,
     epoch_seconds,
@@ -13,6 +13,6 @@ from logpulse.functions.codec import (
 )
 
 __all__ = [
-    "ARCHIVE_LINE_SCHEMA", "PAYLOAD_SCHEMA", "RECORD_SCHEMA", "decode_payload",
+    "ARCHIVE_LINE_SCHEMA", "PAYLOAD_SCHEMA", "RECORD_SCHEMA", "event_time_of",
     "encode_key", "encode_value", "epoch_seconds", "message_or_template", "utf8_text",
 ]

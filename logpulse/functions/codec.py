@@ -28,12 +28,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Fixed schema of the JSON payload.
-PAYLOAD_SCHEMA = T.StructType([
-    T.StructField("timestamp", T.DoubleType(), True),
-    T.StructField("level", T.StringType(), True),
-    T.StructField("message", T.StringType(), True),
-])
+# The payload's fields; the variant keeps a number's exact decimals.
+PAYLOAD_SCHEMA = "array<struct<timestamp: variant, level: string, message: string>>"
 
 # Fixed schema of a topic record, as a bounded or streaming read delivers it.
 RECORD_SCHEMA = T.StructType([
@@ -64,24 +60,27 @@ def utf8_text(col: Column | str) -> Column:
     return F.make_valid_utf8(c.cast("string"))
 
 
-def event_time_from_variant(payload: Column) -> Column:
-    """Event time of a parsed payload, null unless ``timestamp`` is a JSON number."""
-    raw = F.variant_get(payload, "$.timestamp", "variant")
-    numeric = F.schema_of_variant(raw).rlike(_NUMERIC_VARIANT)
-    seconds = F.try_variant_get(payload, "$.timestamp", "decimal(38,18)")
-    micros = (seconds * F.lit(1_000_000)).try_cast("bigint")
-    return F.when(numeric, F.timestamp_micros(micros))
+def parsed_elements(text: Column) -> Column:
+    """The text parsed once, for ``payload_of``.
+
+    The text is parsed as the first of two elements of an array, so anything
+    after the object breaks the array, ends it early or adds an element.
+    """
+    return F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), PAYLOAD_SCHEMA,
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
-def decode_payload(text: Column | str) -> Column:
-    """JSON payload text to ``struct<event_time, level, message>``."""
-    t = F.col(text) if isinstance(text, str) else text
-    payload = F.try_parse_json(t)
-    return F.struct(
-        event_time_from_variant(payload).alias("event_time"),
-        F.try_variant_get(payload, "$.level", "string").alias("level"),
-        F.try_variant_get(payload, "$.message", "string").alias("message"),
-    )
+def payload_of(elements: Column) -> Column:
+    """The payload's three fields as a struct; null unless the text was one JSON object."""
+    return F.when(F.size(elements) == 2, elements[0])
+
+
+def event_time_of(timestamp: Column) -> Column:
+    """Event time from the ``timestamp`` field, null unless it is a JSON number."""
+    numeric = F.schema_of_variant(timestamp).rlike(_NUMERIC_VARIANT)
+    seconds = F.try_variant_get(timestamp, "$", "decimal(38,18)")
+    micros = (seconds * F.lit(1_000_000)).try_cast("bigint")
+    return F.when(numeric, F.timestamp_micros(micros))
 
 
 def epoch_seconds(ts: Column | str) -> Column:

@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logpulse.functions.codec import event_time_from_variant, utf8_text
+from logpulse.functions.codec import event_time_of, parsed_elements, payload_of, utf8_text
 
 
 ALL_FIELDS = ("event_time", "level", "message")
 
 
 def _payload_fields(fields) -> list:
-    payload = F.col("_payload")
+    payload = payload_of(F.col("_payload"))
     exprs = {
-        "event_time": event_time_from_variant(payload),
-        "level": F.try_variant_get(payload, "$.level", "string"),
-        "message": F.try_variant_get(payload, "$.message", "string"),
+        "event_time": event_time_of(payload["timestamp"]),
+        "level": payload["level"],
+        "message": payload["message"],
     }
     return [exprs[f].alias(f) for f in fields]
 
@@ -30,7 +30,7 @@ def decode_text(df: DataFrame, text: Column, keep: list[Column],
     ``event_time`` (such as the one a window adds) is evaluated on the
     decoded column instead of parsing the payload again.
     """
-    parsed = df.select(*keep, F.try_parse_json(text).alias("_payload"))
+    parsed = df.select(*keep, parsed_elements(text).alias("_payload"))
     names = [c for c in parsed.columns if c != "_payload"]
     row = F.struct(*[F.col(f"`{n}`") for n in names], *_payload_fields(fields))
     return parsed.select(F.inline(F.array(row)))

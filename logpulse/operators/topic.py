@@ -9,7 +9,9 @@ from logpulse.functions.codec import utf8_text
 
 
 def _seconds_between(later: str, earlier: str):
-    return ((F.unix_micros(F.col(later)) - F.unix_micros(F.col(earlier)))
+    # Decimals, since the difference of two valid times may not fit a long.
+    exact = [F.unix_micros(F.col(c)).cast("decimal(20,0)") for c in (later, earlier)]
+    return ((exact[0] - exact[1]).cast("double")
             / F.lit(1_000_000.0)).cast("double")
 
 

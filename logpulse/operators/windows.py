@@ -16,6 +16,17 @@ from pyspark.sql import functions as F
 from logpulse.config import COUNT_COLUMNS, LEVELS, WINDOW_SIZE, WINDOW_SLIDE
 
 
+# Event times this close to the ends of the timestamp range have windows whose
+# bounds cannot be represented.
+_EDGE_MICROS = 2**63 - 86_400_000_000
+
+
+def _representable(events: DataFrame, time_col: str) -> DataFrame:
+    """Events that have windows; computing others would fail the whole job."""
+    return events.where(F.col(time_col).between(F.timestamp_micros(F.lit(-_EDGE_MICROS)),
+                                                F.timestamp_micros(F.lit(_EDGE_MICROS))))
+
+
 def level_count_columns(level_col: str = "level", levels=LEVELS):
     """One ``count_if(level = L)`` per level: zero, never null, when a level is absent."""
     return [F.count_if(F.col(level_col) == F.lit(lv)).alias(f"{lv.lower()}_count")
@@ -29,7 +40,7 @@ def assign_windows(events: DataFrame, time_col: str = "event_time",
     Rows without an event time reach no window and are left out.
     """
     w = F.window(time_col, size, slide)
-    return (events.withColumn("_w", w)
+    return (_representable(events, time_col).withColumn("_w", w)
             .withColumn("window_start", F.col("_w.start"))
             .withColumn("window_end", F.col("_w.end"))
             .drop("_w"))
@@ -46,7 +57,7 @@ def level_counts(events: DataFrame, time_col: str = "event_time",
     levels add to no count but still create their windows.  ``watermark``
     (a delay such as ``"30 seconds"``) bounds the state of a streaming run.
     """
-    df = events
+    df = _representable(events, time_col)
     if watermark is not None:
         df = df.withWatermark(time_col, watermark)
     counted = (df.groupBy(F.window(time_col, size, slide).alias("window"))

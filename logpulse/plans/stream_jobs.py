@@ -31,7 +31,7 @@ from logpulse.operators.decode import (
 from logpulse.operators.replay import replay_changelog
 from logpulse.operators.windows import level_counts
 from logpulse.sinks import parquet as store
-from logpulse.sinks.console import console_sink, print_batch
+from logpulse.sinks.console import print_batch
 from logpulse.sinks.jdbc import JdbcServingTable
 from logpulse.sinks.topic import encode_events, publish_table, publish_table_stream, read_published
 from logpulse.sources.archive import read_archive_table
@@ -318,16 +318,12 @@ def _topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
             .parquet(tables_dir.rstrip("/")))
 
 
-def _app_queries(spark: SparkSession, tables_dir: str, root: str, trigger: dict,
-                 console_rows: int = 20):
+def _app_queries(spark: SparkSession, tables_dir: str, root: str, trigger: dict):
     counts = stream_counts(_topic_stream(spark, tables_dir))
     serving = f"{root}/serving"
     store_q = start_counts_query(counts, BatchWriter([parquet_sink(serving)]),
                                  f"{root}/checkpoint-serving", trigger)
-    console_q = (counts.writeStream.outputMode("update").format("console")
-                 .option("truncate", "false").option("numRows", console_rows)
-                 .option("checkpointLocation", f"{root}/checkpoint-console")
-                 .trigger(**trigger).start())
+    console_q = start_counts_query(counts, BatchWriter([print_batch]), f"{root}/checkpoint-console", trigger)
     return serving, [store_q, console_q]
 
 
@@ -336,7 +332,7 @@ def stream_level_counts_app(spark: SparkSession, tables_dir: str,
     """The whole application: topic to windowed counts, appended to the serving table.
 
     One query reads, decodes and counts the topic once; each micro-batch is
-    printed to the console (20 rows, as Spark's console sink does) and
+    printed to the console in full and
     appended to the serving table with its batch number.  The run blocks
     until the query stops or fails.  By default the trigger is
     ``availableNow``, so that the run ends once the retained records are
@@ -345,7 +341,7 @@ def stream_level_counts_app(spark: SparkSession, tables_dir: str,
     ensure_utc(spark)
     root = run_dir(spark, "stream_level_counts_app")
     serving = f"{root}/serving"
-    writer = BatchWriter([console_sink(max_rows=20), parquet_sink(serving)])
+    writer = BatchWriter([print_batch, parquet_sink(serving)])
     q = start_counts_query(stream_counts(_topic_stream(spark, tables_dir)), writer,
                            f"{root}/checkpoint", trigger or AVAILABLE_NOW)
     run_until_terminated(spark, [q])
@@ -362,6 +358,8 @@ def run_until_terminated_app(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_dir(spark, "run_until_terminated")
     serving, queries = _app_queries(spark, tables_dir, root, AVAILABLE_NOW)
     run_until_terminated(spark, queries)
+    for q in queries:  # both are bounded here
+        q.awaitTermination()
     return _changelog(spark, serving)
 
 
@@ -400,23 +398,21 @@ def decode_stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded_path, quarantine_path = f"{root}/decoded", f"{root}/quarantine"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            tag = F.lit(batch_id).cast("bigint").alias("batch_id")
-            good = timed(decode_records(batch)).select(
-                tag, "partition", "offset", "event_time", "level", "message")
-            bad = rejected_records(batch).select(tag, "*")
-            for rows, path in ((good, decoded_path), (bad, quarantine_path)):
-                (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("batch_id").parquet(path))
-        finally:
-            batch.unpersist()
+        # The batch may be the whole topic, so it is read twice rather than kept.
+        tag = F.lit(batch_id).cast("bigint").alias("batch_id")
+        good = timed(decode_records(batch)).select(
+            tag, "partition", "offset", "event_time", "level", "message")
+        bad = rejected_records(batch).select(tag, "*")
+        for rows, path in ((good, decoded_path), (bad, quarantine_path)):
+            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id").parquet(path))
 
     q = (_topic_stream(spark, tables_dir).writeStream.foreachBatch(write)
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.parquet(decoded_path).select(
-        "partition", "offset", "event_time", "level", "message")
+    # A fixed schema: every record may have been rejected.
+    columns = "partition int, offset bigint, event_time timestamp, level string, message string"
+    return spark.read.schema(columns).parquet(decoded_path)
 
 
 def raw_topic_stream_archive(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -124,11 +124,11 @@ def write_serving_batch(rows: DataFrame, path: str) -> None:
     """Write one micro-batch's revisions, partitioned by ``window_date`` and ``batch_id``.
 
     Overwriting in dynamic mode replaces exactly that batch's partitions, so
-    writing a batch again after a restart leaves no copies behind.  A batch
-    holds only the windows its trigger changed, bounded by time rather than
-    by event volume, so one task writes it.
+    writing a batch again after a restart leaves no copies behind.  Only the
+    changed windows move to the tasks that write a date each; the counting
+    before that keeps all its partitions.
     """
-    _dynamic(rows.coalesce(1).sortWithinPartitions("window_date", "window_start")
+    _dynamic(rows.repartition("window_date").sortWithinPartitions("window_date", "window_start")
              .write).partitionBy("window_date", "batch_id").parquet(path)
 
 
@@ -261,6 +261,9 @@ def upsert_batch(spark: SparkSession, rows: DataFrame, path: str, staging: str)
     Merging the same batch again changes nothing.
     """
     ensure_dir(spark, path)
+    own = not rows.is_cached
+    if own:
+        rows = rows.persist()  # used twice below; counted once
     incoming = rows.select(
         F.to_date("window_start").alias("window_date"), "window_start", "window_end",
         F.col("batch_id").alias("last_batch_id"), *COUNT_COLUMNS)
@@ -275,3 +278,5 @@ def upsert_batch(spark: SparkSession, rows: DataFrame, path: str, staging: str)
     staged = spark.read.schema(CURRENT_SCHEMA).parquet(staging)
     _dynamic(staged.repartition("window_date").sortWithinPartitions("window_start")
              .write).partitionBy("window_date").parquet(path)
+    if own:
+        rows.unpersist()

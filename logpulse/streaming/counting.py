@@ -153,9 +153,9 @@ def run_until_terminated(spark: SparkSession, queries: list[StreamingQuery],
     """Block until any of ``queries`` stops or fails.
 
     A failure is raised after the other queries are stopped.  When a query
-    ends normally (a bounded trigger such as ``availableNow``), the others are
-    waited for, so every output is complete on return.  Only the given
-    queries are watched, not other queries of the session.
+    ends normally, the others go on; with a bounded trigger such as
+    ``availableNow``, wait for each of them to have every output complete.
+    Only the given queries are watched, not other queries of the session.
     """
     try:
         while all(q.isActive for q in queries):
@@ -164,7 +164,8 @@ def run_until_terminated(spark: SparkSession, queries: list[StreamingQuery],
                 if q.exception() is not None:
                     raise q.exception()
         for q in queries:
-            q.awaitTermination()
+            if q.exception() is not None:
+                raise q.exception()
     except Exception:
         for q in queries:
             if q.isActive:

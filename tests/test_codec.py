@@ -123,3 +123,27 @@ def test_error_wave_episodes_merge_runs_across_midnight(spark):
                          F.unix_seconds("episode_end").alias("e"), "windows",
                          "max_error_count").collect())
     assert got == [(midnight - 30, midnight + 45, 4, 12), (midnight + 300, midnight + 330, 1, 13)]
+
+
+def test_only_a_single_object_decodes(spark):
+    # Made-up payloads: text after the object, two objects, a repeated unrelated field.
+    good = ['{"timestamp":1,"x":1,"x":2,"level":"A"}', ' {"timestamp":1,"level":"A"}\r']
+    bad = ['{"timestamp":1} garbage', '{"timestamp":1},{"timestamp":2}', '{"timestamp":1}{"timestamp":2}',
+           '{"timestamp":1}]', '[{"timestamp":1}]']
+    from pyspark.sql import functions as F
+
+    from logpulse.operators.decode import decode_text
+    rows = spark.createDataFrame([(t,) for t in good + bad], "text string")
+    got = {r["text"]: r["level"] for r in decode_text(rows, F.col("text"), [F.col("text")])
+           .where("event_time IS NOT NULL").collect()}
+    assert got == dict.fromkeys(good, "A")
+
+
+def test_extreme_event_times_fail_no_job(spark):
+    from logpulse.operators.topic import late_arrivals
+    from logpulse.operators.windows import assign_windows, level_counts
+    events = spark.sql("SELECT timestamp_micros(m) AS event_time, 'INFO' AS level, timestamp_micros(0L) AS broker_time,"
+                       " 0 AS partition, m AS offset, 'm' AS message"
+                       " FROM VALUES (9223372036854775000L), (-9223372036854775000L), (-1L) AS t(m)")
+    assert level_counts(events).count() == assign_windows(events).count() == 2
+    assert late_arrivals(events).count() == 1

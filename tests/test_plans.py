@@ -23,14 +23,14 @@ def test_level_counts_has_one_exchange_and_no_python(spark, data_root):
     plan = _plan(J.level_counts(spark, os.path.join(data_root, "sf0.01")))
     assert plan.count("Exchange") == 1
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert plan.count("parseJson") == 1
+    assert plan.count("from_json(") == 1
     assert _read_schema(plan) == {"value"}
 
 
 def test_decoding_reads_only_the_needed_columns(spark, data_root):
     plan = _plan(J.late_arrivals(spark, os.path.join(data_root, "sf0.01")))
     assert _read_schema(plan) == {"partition", "offset", "value", "timestamp"}
-    assert plan.count("parseJson") == 1
+    assert plan.count("from_json(") == 1
 
 
 def test_recent_timeline_pushes_the_range_to_the_scan(spark, data_root):

@@ -123,3 +123,18 @@ def test_jdbc_table_create_append_and_reset(spark):
     assert table.read(spark).count() == 1
     table.create(spark, reset=True)
     assert table.read(spark).count() == 0
+
+
+def test_console_prints_every_window(spark, capsys):
+    from logpulse.sinks.console import print_batch
+    rows = spark.range(60).selectExpr("timestamp_seconds(id * 15) AS window_start", "id AS info_count")
+    print_batch(rows, 3)
+    lines = capsys.readouterr().out.splitlines()
+    assert lines[0] == "Batch: 3" and [int(line.split(" | ")[1]) for line in lines[2:]] == list(range(60))
+
+
+def test_credentials_in_a_url_are_not_shown():
+    from logpulse.sinks.jdbc import JdbcServingTable
+    # Made-up credentials.
+    for url in ("jdbc:mysql://db:3306/logs?user=ann&password=secret", "jdbc:mysql://ann:secret@db/logs"):
+        assert "secret" not in repr(JdbcServingTable(url)) and "db" in repr(JdbcServingTable(url))

@@ -230,3 +230,20 @@ def test_streamed_publishing_equals_batch_publishing(spark):
     assert keys == ["1740963600.500000", "1740963600.500000", "1740963601.000000",
                     "1740967200.000001"]
     assert json.loads(dict(batch)["1740963601.000000"])["message"] == "Sample ERROR log"
+
+
+def test_waiting_ends_when_one_of_two_live_queries_stops(spark):
+    import threading
+    import time
+
+    from logpulse.streaming.counting import run_until_terminated
+    live = [spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+            .writeStream.format("noop").start() for _ in range(2)]
+    try:
+        threading.Timer(2, live[1].stop).start()
+        began = time.time()
+        run_until_terminated(spark, live)
+        assert time.time() - began < 20 and live[0].isActive
+    finally:
+        for q in live:
+            q.stop()
