@@ -62,10 +62,10 @@ def parquet_sink(path: str):
     return write
 
 
-def upsert_sink(path: str, staging_root: str):
+def upsert_sink(path: str):
     """Per-batch sink: merge the batch into a table of one current row per window."""
     def write(rows: DataFrame, batch_id: int) -> None:
-        store.upsert_batch(rows.sparkSession, rows, path, f"{staging_root}/batch-{batch_id}")
+        store.upsert_batch(rows.sparkSession, rows, path, batch_id)
     return write
 
 
@@ -179,7 +179,7 @@ def latest_window_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The replay merged into a table with one current row per window."""
     replay = TopicReplay(spark, tables_dir, "latest_window_upsert")
     path = f"{replay.root}/current"
-    replay.run(BatchWriter([upsert_sink(path, f"{replay.root}/upsert-staging")]))
+    replay.run(BatchWriter([upsert_sink(path)]))
     return store.read_current_table(spark, path).select(
         "window_start", "window_end", "last_batch_id", *COUNT_COLUMNS)
 
@@ -459,7 +459,7 @@ def archive_file_stream_counts(spark: SparkSession, tables_dir: str) -> DataFram
     counts = level_counts(decode_lines(lines, ("event_time", "level"), ()).select("event_time", "level"),
                           watermark="30 seconds")
     path = f"{root}/current"
-    q = start_counts_query(counts, BatchWriter([upsert_sink(path, f"{root}/upsert-staging")]),
+    q = start_counts_query(counts, BatchWriter([upsert_sink(path)]),
                            f"{root}/checkpoint", AVAILABLE_NOW, replay=True,
                            state_partitions=2)
     q.awaitTermination()

@@ -7,6 +7,7 @@ import os
 import uuid
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from logpulse.config import COUNT_COLUMNS
@@ -138,3 +139,43 @@ def test_credentials_in_a_url_are_not_shown():
     # Made-up credentials.
     for url in ("jdbc:mysql://db:3306/logs?user=ann&password=secret", "jdbc:mysql://ann:secret@db/logs"):
         assert "secret" not in repr(JdbcServingTable(url)) and "db" in repr(JdbcServingTable(url))
+
+
+def _revisions(spark, batch_id, counts_by_start):
+    """Made-up revisions of one batch: INFO counts by window start in seconds."""
+    rows = [(batch_id, start, info) for start, info in counts_by_start.items()]
+    return spark.createDataFrame(rows, "batch_id long, s long, info long").select(
+        "batch_id", F.timestamp_seconds("s").alias("window_start"),
+        F.timestamp_seconds(F.col("s") + 30).alias("window_end"),
+        *[(F.col("info") if c == "info_count" else F.lit(0)).cast("long").alias(c) for c in COUNT_COLUMNS])
+
+
+def _current(spark, path):
+    rows = store.read_current_table(spark, path).select(
+        F.unix_seconds("window_start").alias("s"), "last_batch_id", "info_count").collect()
+    assert len(rows) == len({r.s for r in rows})
+    return {r.s: (r.last_batch_id, r.info_count) for r in rows}
+
+
+def test_interrupted_upsert_loses_nothing(spark, tmp_path, monkeypatch):
+    path, day = str(tmp_path / "current"), 86400
+    assert _current(spark, path) == {}
+    store.upsert_batch(spark, _revisions(spark, 0, {0: 1, 15: 1, day: 1}), path, 0)
+    before = {0: (0, 1), 15: (0, 1), day: (0, 1)}
+    assert _current(spark, path) == before
+
+    update = _revisions(spark, 1, {15: 5, 30: 2})
+    with monkeypatch.context() as crash:
+        def fail(*args):
+            raise OSError("stopped before the commit")
+        crash.setattr(store, "_commit_manifest", fail)
+        with pytest.raises(OSError):
+            store.upsert_batch(spark, update, path, 1)
+    assert _current(spark, path) == before
+
+    after = before | {15: (1, 5), 30: (1, 2)}
+    for _ in range(2):  # the retry, and a repeat of the committed batch
+        store.upsert_batch(spark, update, path, 1)
+        assert _current(spark, path) == after
+    store.upsert_batch(spark, _revisions(spark, 2, {}), path, 2)
+    assert _current(spark, path) == after

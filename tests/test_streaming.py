@@ -16,6 +16,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from logpulse.config import COUNT_COLUMNS
 from logpulse.functions.codec import RECORD_SCHEMA
 from logpulse.operators.decode import decode_records
 from logpulse.operators.replay import replay_changelog, watermark_dropped_rows
@@ -107,6 +108,19 @@ def test_upsert_keeps_latest_revision(spark, topic_dir):
     assert rows == latest
 
 
+def test_archive_files_stream_keeps_latest_revision(spark, tmp_path):
+    # One made-up file per hour; the last one's event at 3 is too late for its windows.
+    hours = [[(1, "INFO")], [(100, "ERROR")], [(2, "WARN")], [(3, "WARN"), (90, "DEBUG")]]
+    lines = [(f"host/{hour}.jsonl", line, json.dumps({"timestamp": T0 + at, "level": level, "message": "m"}),
+              dt.datetime.fromtimestamp(T0 + 3600 * hour, UTC))
+             for hour, events in enumerate(hours) for line, (at, level) in enumerate(events, 1)]
+    spark.createDataFrame(lines, "file_path string, line_no long, value string, file_modified timestamp"
+                          ).write.parquet(str(tmp_path / "log_archive.parquet"))
+    got = SJ.archive_file_stream_counts(spark, str(tmp_path)).select(
+        (F.unix_seconds("window_start") - T0).alias("s"), "last_batch_id", *COUNT_COLUMNS).collect()
+    assert sorted(map(tuple, got)) == [(-15, 2, 0, 1, 1, 0), (0, 2, 0, 1, 1, 0), (75, 3, 1, 0, 0, 1), (90, 3, 1, 0, 0, 1)]
+
+
 def test_jdbc_append_keeps_every_revision_with_increasing_ids(spark, topic_dir):
     got = SJ.serving_jdbc_append(spark, topic_dir)
     assert _as_map(got) == EXPECTED_CHANGELOG
