@@ -8,7 +8,8 @@ switch between documents of different languages.  Forward-backward gives every
 word's probabilities, over stretches of ``STRETCH`` words; a text gets the
 language with the greatest mean probability over all its words.
 
-The weights are fitted on at most ``MOST_EXAMPLES`` documents.
+The weights are fitted on at most ``MOST_EXAMPLES`` documents, and of a long one
+on ``RUNS`` runs of words spread evenly from its first word to its last.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logpulse.llm.tallies import tally
@@ -27,6 +28,7 @@ LEXICON = 1 << 16
 FEATURES = 1 << 14
 STRETCH = 64
 MOST_EXAMPLES = 2000
+RUNS = 6
 EPOCHS = 12
 UNKNOWN = "und"
 
@@ -124,6 +126,15 @@ class Tagger:
                 np.where(letters, np.clip(sums.max(axis=1), 0, 1), 0.0))
 
 
+def _spread_words(text: str) -> Column:
+    """Runs of half a stretch, evenly spread over a whole text; short texts keep all words."""
+    run = STRETCH // 2
+    words = F.split(text, r"[\x20\x09-\x0D]+")
+    runs = F.transform(F.sequence(F.lit(0), F.lit(RUNS - 1)), lambda i: F.slice(
+        words, F.floor(i * (F.size(words) - run) / (RUNS - 1)).cast("int") + 1, F.lit(run)))
+    return F.when(F.size(words) > RUNS * run, F.array_join(F.flatten(runs), " ")).otherwise(F.col(text))
+
+
 def tag_languages(df: DataFrame, examples: DataFrame, text: str = "text") -> DataFrame:
     """Add lang_pred and score to every row of ``df``.
 
@@ -147,7 +158,7 @@ def tag_languages(df: DataFrame, examples: DataFrame, text: str = "text") -> Dat
     if names:
         tagger = Tagger(names, tally(examples.select("text", "lang"), LEXICON * len(names), add).reshape(LEXICON, -1))
         sample = examples.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_EXAMPLES).select(
-            F.substring("text", 1, 1000).alias("text"), "lang").toArrow().combine_chunks()
+            _spread_words("text").alias("text"), "lang").toArrow().combine_chunks()
         words = Words(sample["text"], lower=True)
         # Half a stretch of each document in turn, so that stretches switch languages.
         inside = np.arange(len(words.hashes)) - np.repeat(words.rows[:-1], np.diff(words.rows))

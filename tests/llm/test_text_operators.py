@@ -227,3 +227,13 @@ def test_vector_search_equals_brute_force(spark):
         want += [(q, rank, i, -s) for rank, (s, i) in enumerate(scores, 1)]
     assert sorted(map(tuple, got)) == want
     assert vector_search.top_k(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_language_examples_span_whole_texts(spark):
+    texts = [" ".join(f"w{i}" for i in range(n)) for n in (0, 3, 192, 193, 5000)]
+    rows = spark.createDataFrame([(len(t), t) for t in texts], "n long, text string")
+    got = {r["n"]: r["some"] for r in rows.select("n", languages._spread_words("text").alias("some")).collect()}
+    assert all(got[len(t)] == t for t in texts[:3])
+    for text in texts[3:]:
+        some = got[len(text)].split(" ")
+        assert len(set(some)) == len(some) == 192 and (some[0], some[-1]) == ("w0", text.split(" ")[-1])
