@@ -4,8 +4,8 @@ A text's k-mers are runs of ``KMER`` code points; the second occurrence of a
 k-mer counts as another item than the first, and so on.  Items fall into
 ``BINS`` bins by hash.  Each bin keeps its two least items, puts them in text
 order and hashes the pair, so a fingerprint changes both when items change and
-when they move past each other.  For long texts only k-mers with small hashes
-are numbered, about 256 to 512 a text; the least items come from those.
+when they move past each other.  The least items come from all k-mers of a text,
+whatever its length.
 
 Null text counts as empty.  A text shorter than a k-mer is one item.  Equal
 texts have equal fingerprints, and two empty texts are alike.
@@ -27,8 +27,8 @@ from logpulse.llm.words import mix, powers, ranges, slices, span_hash
 
 KMER = 8
 BINS = 64
-_ITEMS = 256
 _ROWS = 512  # rows handled at once; a row number must fit ten bits
+_LIKELY = 8  # items a bin that are looked at first
 _HASH = np.uint64(2**54 - 1)  # the part of a sort key below the row number
 _SCALE = np.uint64(0xD1B54A32D192ED03)
 
@@ -53,17 +53,10 @@ def _sketch(texts: list[str]) -> np.ndarray:
     starts = ranges(begins, counts)
     rows = np.repeat(np.arange(len(texts)), counts)
     hashes = span_hash(sums, starts, np.minimum(starts + KMER, np.repeat(begins + lengths, counts)))
-    few = np.maximum(np.floor(np.log2(np.maximum(counts, 1) / _ITEMS)), 0).astype(np.uint64)
-    kept = (hashes & np.repeat((np.uint64(1) << few) - np.uint64(1), counts)) == 0
-    rows, hashes = rows[kept].astype(np.uint64), hashes[kept]
-    keys = (rows << np.uint64(54)) | (hashes >> np.uint64(10))
-    order = np.argsort(keys, kind="stable")  # equal k-mers of a text stay in text order
-    same = keys[order]
-    number = np.arange(len(order)) - np.searchsorted(same, same)
-    items = np.empty(len(order), np.uint64)
-    items[order] = mix((same & _HASH) + number.astype(np.uint64) * _SCALE) >> np.uint64(10)
-    keys = (rows << np.uint64(54)) | items  # the top bits of an item are its bin
-    order = np.argsort(keys, kind="stable")
+    rows = rows.astype(np.uint64) << np.uint64(54)
+    items = _numbered(rows | (hashes >> np.uint64(10)))
+    keys = rows | items  # the top bits of an item are its bin
+    order = _least(keys, counts)
     keys = keys[order]
     group = keys >> np.uint64(48)
     first = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
@@ -77,6 +70,41 @@ def _sketch(texts: list[str]) -> np.ndarray:
     return out
 
 
+def _numbered(keys: np.ndarray) -> np.ndarray:
+    """An item for each k-mer; equal k-mers of a text are numbered in text order."""
+    number = np.zeros(len(keys), np.uint64)
+    ordered = np.sort(keys)
+    several = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    if len(several):
+        # Most k-mers occur once, and a table of hash bits rules them out without a search.
+        table = np.zeros(1 << 20, bool)
+        table[_slot(several)] = True
+        again = np.flatnonzero(table[_slot(keys)])
+        again = again[np.argsort(keys[again], kind="stable")]
+        same = keys[again]
+        number[again] = np.arange(len(again)) - np.searchsorted(same, same)
+    return mix((keys & _HASH) + number * _SCALE) >> np.uint64(10)
+
+
+def _slot(keys: np.ndarray) -> np.ndarray:
+    return ((keys ^ (keys >> np.uint64(34))) & np.uint64(2**20 - 1)).astype(np.int64)
+
+
+def _least(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Positions in ascending order of keys, with at least the two least of every bin.
+
+    Long texts have many items a bin.  Those below a bound that about ``_LIKELY``
+    of them pass are enough, except in bins where fewer than two pass: these
+    give all their items.
+    """
+    bound = np.minimum(_LIKELY * BINS / np.maximum(counts, 1), 1.0) * 2.0**48
+    low = (keys & np.uint64(2**48 - 1)) < np.repeat(bound.astype(np.uint64), counts)
+    bins = (keys >> np.uint64(48)).astype(np.int64)
+    low |= (np.bincount(bins[low], minlength=len(counts) * BINS) < 2)[bins]
+    at = np.flatnonzero(low)
+    return at[np.argsort(keys[at], kind="stable")]
+
+
 def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Share of equal bins among those that either text fills; 1 for two empty texts."""
     used = (a > 0) | (b > 0)

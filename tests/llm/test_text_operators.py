@@ -191,6 +191,18 @@ def test_fingerprints_follow_edits(docs, nothing):
     assert fingerprints.compare_with_next(nothing).count() == 0
 
 
+def test_fingerprints_have_no_step_by_length(monkeypatch):
+    text = "".join(_random.choices("abcdefghijklmnop ", k=9000))
+    for length in (518, 1030, 2054, 4102, 8198):
+        own, longer, shorter = fingerprints.sketch([text[:length], text[:length + 1], text[:length * 3 // 4]])[:, None]
+        assert fingerprints.likeness(own, longer)[0] > 0.9
+        assert fingerprints.likeness(longer, shorter)[0] > 0.35
+    texts = [text, text[:700], "ab" * 4000, "", "x", text[:3000] * 2]
+    some = fingerprints.sketch(texts)
+    monkeypatch.setattr(fingerprints, "_LIKELY", 10**6)  # every item is looked at
+    assert (fingerprints.sketch(texts) == some).all()
+
+
 def test_quality_separates_shouting_from_prose(spark, nothing):
     texts = [(i, _prose(40) if i % 2 else _prose(40).upper().replace(" ", "!! "), i % 2) for i in range(400)]
     rows = spark.createDataFrame([*texts, (1000, None, None), (1001, "", None)], "doc_id long, text string, label int")
