@@ -116,19 +116,20 @@ def shuffled_blocks(plan: DataFrame, shards: int, seed: int = 18) -> DataFrame:
                                       F.col("before").alias("place")))
 
 
-def mixed_documents(df: DataFrame, seed: int = 17) -> DataFrame:
+def mixed_documents(df: DataFrame, seed: int = 17, doc_id: str = "doc_id") -> DataFrame:
     """The drawn documents themselves, repeated as often as drawn, in shuffled order.
 
-    ``df`` has doc_id, source and text.  A document that was drawn in part
+    ``df`` has source, text and a column ``doc_id`` that differs in every row and
+    is never null.  A document that was drawn in part
     keeps its first words, joined by one space.
     """
-    sizes = df.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    sizes = df.select(F.col(doc_id).alias("doc_id"), "source", word_count(F.col("text")).alias("size"))
     shards = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = mix(sizes, shards, seed).select("doc_id", "size", F.explode("blocks").alias("block"))
+    blocks = mix(sizes, shards, seed).select(F.col("doc_id").alias(doc_id), "size", F.explode("blocks").alias("block"))
     part = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1),
                                 F.col("block.words").cast("int")), " ")
     text = F.when(F.col("block.words") < F.col("size"), part).otherwise(F.col("text")).alias("text")
-    return (df.join(blocks, "doc_id").repartition("block.shard").sortWithinPartitions("block.shard", "block.place")
+    return (df.join(blocks, doc_id).repartition("block.shard").sortWithinPartitions("block.shard", "block.place")
             .select(*(text if c == "text" else F.col(c) for c in df.columns)))
 
 
