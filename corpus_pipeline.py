@@ -75,9 +75,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents drawn so that each source has its target share of words."""
+    """Whole documents drawn so that each source comes near its target share of words."""
     docs = with_row_id(docs).select(*COLUMNS, "row_id")
-    return mixed_documents(docs, doc_id="row_id").withColumn("n_chars", F.length("text").cast("long"))
+    return mixed_documents(docs, doc_id="row_id", whole=True).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

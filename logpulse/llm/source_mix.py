@@ -5,7 +5,8 @@ own size; what a capped source cannot give is shared again among the others.
 Whole passes over a source are taken first.  The rest of its quota is a random
 subset: documents are dealt into ``2**TREE_BITS`` leaves by a hash, the quota
 runs down the leaves' totals, and only the leaf where it ends is looked into.
-The one document at the end is cut, so that the quota is met to the word.
+The one document at the end is cut, so that the quota is met to the word, or
+with ``whole`` it is taken or left as a whole, whichever comes nearer.
 
 The drawn blocks (one per document and pass) get a second random order the
 same way.  Cutting that order into equal shards splits every source's blocks
@@ -86,12 +87,14 @@ def _running_start(df: DataFrame, keys: list[str], order: Column, amount: str) -
             .drop("_order", "_leaf", "_leaf_start"))
 
 
-def draw_plan(sizes: DataFrame, targets: DataFrame, seed: int = 17) -> DataFrame:
+def draw_plan(sizes: DataFrame, targets: DataFrame, seed: int = 17, whole: bool = False) -> DataFrame:
     """Words taken from each document: doc_id, source, size, source_size, target, taken."""
     drawn = _running_start(sizes, ["source"], F.xxhash64("doc_id", F.lit(seed)), "size")
     rest = F.col("quota") % F.greatest("source_size", F.lit(1))
     passes = F.floor(F.col("quota") / F.greatest("source_size", F.lit(1)))
     part = F.greatest(F.lit(0), F.least("size", rest - F.col("before")))
+    if whole:
+        part = F.when(part >= F.col("size") - part, F.col("size")).otherwise(0)
     return (drawn.alias("d").join(targets.alias("t"),
                                   F.col("d.source").eqNullSafe(F.col("t.source")))
             .select("doc_id", "d.source", "size", "source_size", "target",
@@ -116,16 +119,17 @@ def shuffled_blocks(plan: DataFrame, shards: int, seed: int = 18) -> DataFrame:
                                       F.col("before").alias("place")))
 
 
-def mixed_documents(df: DataFrame, seed: int = 17, doc_id: str = "doc_id") -> DataFrame:
+def mixed_documents(df: DataFrame, seed: int = 17, doc_id: str = "doc_id",
+                    whole: bool = False) -> DataFrame:
     """The drawn documents themselves, repeated as often as drawn, in shuffled order.
 
     ``df`` has source, text and a column ``doc_id`` that differs in every row and
     is never null.  A document that was drawn in part
-    keeps its first words, joined by one space.
+    keeps its first words, joined by one space; with ``whole`` there is none.
     """
     sizes = df.select(F.col(doc_id).alias("doc_id"), "source", word_count(F.col("text")).alias("size"))
     shards = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = mix(sizes, shards, seed).select(F.col("doc_id").alias(doc_id), "size", F.explode("blocks").alias("block"))
+    blocks = mix(sizes, shards, seed, whole).select(F.col("doc_id").alias(doc_id), "size", F.explode("blocks").alias("block"))
     part = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1),
                                 F.col("block.words").cast("int")), " ")
     text = F.when(F.col("block.words") < F.col("size"), part).otherwise(F.col("text")).alias("text")
@@ -133,7 +137,7 @@ def mixed_documents(df: DataFrame, seed: int = 17, doc_id: str = "doc_id") -> Da
             .select(*(text if c == "text" else F.col(c) for c in df.columns)))
 
 
-def mix(sizes: DataFrame, shards: int = 16, seed: int = 17) -> DataFrame:
+def mix(sizes: DataFrame, shards: int = 16, seed: int = 17, whole: bool = False) -> DataFrame:
     """Draw the mix and place it: one row per document of ``sizes`` (doc_id, source, size).
 
     Adds source_size, target, taken, and ``blocks``: repeat, words, shard and
@@ -142,7 +146,7 @@ def mix(sizes: DataFrame, shards: int = 16, seed: int = 17) -> DataFrame:
     path = run_dir(sizes.sparkSession, "mix-sizes")
     sizes.write.parquet(path)  # a few bytes per document; the texts are read once
     sizes = sizes.sparkSession.read.parquet(path)
-    plan = draw_plan(sizes, source_targets(sizes), seed)
+    plan = draw_plan(sizes, source_targets(sizes), seed, whole)
     blocks = (shuffled_blocks(plan, shards, seed + 1).groupBy("doc_id")
               .agg(F.sort_array(F.collect_list(F.struct("repeat", "words", "shard", "place"))).alias("blocks")))
     return plan.drop("before").join(blocks, "doc_id", "left")
