@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from logpulse.config import run_dir, table_path
 from logpulse.llm import (
-    fingerprints, language_model, languages, near_duplicates, passages, pieces, quality, source_mix, token_files,
-    vector_search)
+    fill_in_middle, fingerprints, language_model, languages, near_duplicates, passages, pieces, quality, set_sketch,
+    source_mix, token_files, vector_search)
 
 END_ID = 1
 
@@ -107,3 +107,17 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = _read(spark, tables_dir, "documents", "doc_id", "text", "lang")
     return (languages.tag_languages(documents.select("doc_id", "text"), documents.where(~held_out))
             .select("doc_id", held_out.alias("held_out"), "lang_pred", "score"))
+
+
+def middles_to_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reorder every document for training to fill in its middle, and rebuild the text."""
+    made = fill_in_middle.fill_in_middle(_read(spark, tables_dir, "documents", "doc_id", "text"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                       F.sha2(fill_in_middle.restored().cast("binary"), 256).alias("restored_sha256"))
+
+
+def sketched_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents by links of at least 85 % common five-word shingles; the first of each group is kept."""
+    groups = set_sketch.sketch_groups(_read(spark, tables_dir, "documents", "doc_id", "text"))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
