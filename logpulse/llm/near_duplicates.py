@@ -5,39 +5,29 @@
    with too few shared ones are done.
 2. Equal sets count once.  The others meet under their rarest shared shingles:
    two sets that are similar enough must have one of those in common.
-3. Each set is first compared with one of the sets it meets, a few times over,
-   which joins most groups of near copies with few comparisons a document.
-4. Sets that still meet another component are indexed as points: shingles are
-   hashed into ``GROUPS`` groups, and the counts are the coordinates.  Two
-   points share at most the sum of their coordinates' minima, and so do two
-   boxes of points; an R-tree packed by size and position skips boxes that
-   cannot reach the threshold.
-5. Every remaining pair is verified on the full sets.
-
-No pair of different sets at or above the threshold is missed, and pairs inside
-a component that is already joined are never made.  Documents without words
+3. Sets that reach each other through such shingles form a group, which a task
+   searches with an R-tree over count vectors (``CountTree``).
+4. Every remaining pair that would join two parts is verified on the full sets.
+
+No component is missed, and pairs inside a part that is already joined are never
+made; links are therefore not counted.  Documents without words
 have an empty set and link with nothing; with fewer words than a shingle, the
 whole sequence is the one shingle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logpulse.config import run_dir
-from logpulse.llm.components import connected_components
 from logpulse.llm.exchange import answers_of, chunked, exchange, join_answers, key_range
+from logpulse.llm.meeting import Blocks, joining_links, links_in_groups, meeting_groups, set_digest, with_components
 from logpulse.llm.words import Words, mix, rolling, slices, span_hash, windows
 
-GROUPS = 256
-LEAF = 64
-STARS = 3  # rounds of single comparisons before the search for all pairs
-MEET_IN_BLOCK = 2048  # sets that one task compares with each other
+LEAST_GROUPS = 256
 _ID_BITS = np.uint64(54)
 _ID_MASK = np.uint64(2**54 - 1)
 
@@ -56,31 +46,52 @@ def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return keys & _ID_MASK, np.searchsorted(keys, np.arange(len(counts) + 1, dtype=np.uint64) << _ID_BITS)
 
 
-def pairs_within_reach(points: np.ndarray, sizes: np.ndarray, labels: np.ndarray,
-                       percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of points with different labels whose summed minima allow the threshold."""
-    # inter >= p/100 * union  <=>  (100 + p) * inter >= p * (size + size)
-    order = np.lexsort((points.argmax(axis=1), sizes))
-    points, sizes, labels = points[order].astype(np.uint16), sizes[order].astype(np.int64), labels[order]
-    begins = np.arange(0, len(order), LEAF)
-    tops = np.maximum.reduceat(points, begins, axis=0) if len(order) else points
-    least = sizes[begins]
-    left, right = [], []
-    for i, begin in enumerate(begins):
-        reach = np.minimum(tops[i], tops[i:]).sum(axis=1, dtype=np.int64)
-        for j in i + np.flatnonzero((100 + percent) * reach >= percent * (least[i] + least[i:])):
-            a, b = slice(begin, begin + LEAF), slice(begins[j], begins[j] + LEAF)
-            shared = np.minimum(points[a][:, None], points[b][None]).sum(axis=2, dtype=np.int32).astype(np.int64)
-            x, y = np.nonzero(((100 + percent) * shared >= percent * (sizes[a][:, None] + sizes[b]))
-                              & (labels[a][:, None] != labels[b]))
-            left.append(order[begin + x])
-            right.append(order[begins[j] + y])
-    if not left:
-        return np.zeros(0, int), np.zeros(0, int)
-    return np.concatenate(left), np.concatenate(right)
-
-
-_SETS = ("doc_id long, n_shingles long, digest binary, rarest array<long>, point binary, shingles binary")
+class CountTree:
+    """Sets as points in leaves with bounding boxes: an R-tree over the counts of hashed shingles.
+
+    Shingles are hashed into groups, and a set's counts are its coordinates.  Two
+    sets share at most the sum of their coordinates' minima, and so do two boxes.
+    The number of groups follows the size of a leaf's sets, so that the bound
+    tells long texts apart as well as short ones; it is a power of two, and the
+    counts of two neighbouring groups add up to those of a coarser leaf.
+    """
+
+    def __init__(self, blocks: Blocks, percent: int):
+        self.blocks, self.percent = blocks, percent
+        self.points = []
+        for leaf in range(len(blocks)):
+            rows = blocks.rows(leaf)
+            groups = max(LEAST_GROUPS, 1 << int(blocks.sizes[rows.stop - 1]).bit_length())
+            own = blocks.elements[blocks.ends[rows.start]:blocks.ends[rows.stop]] % np.uint64(groups)
+            row = np.repeat(np.arange(rows.stop - rows.start), blocks.sizes[rows])
+            counts = np.bincount(row * groups + own.astype(np.int64), minlength=(rows.stop - rows.start) * groups)
+            self.points.append(np.minimum(counts, 65535).astype(np.uint16).reshape(-1, groups))
+        self.tops = [p.max(axis=0) for p in self.points]
+        self.boxes = np.array([_folded(t[None], LEAST_GROUPS)[0] for t in self.tops]).reshape(-1, LEAST_GROUPS)
+
+    def within_reach(self, i: int, j: int) -> np.ndarray:
+        """Which sets of leaf i and leaf j (as rows and columns) may reach the threshold."""
+        # inter >= p/100 * union  <=>  (100 + p) * inter >= p * (size + size)
+        own, other = self.blocks.sizes[self.blocks.rows(i)], self.blocks.sizes[self.blocks.rows(j)]
+        need = self.percent * (own[:, None] + other)
+        if (100 + self.percent) * int(np.minimum(self.boxes[i], self.boxes[j]).sum()) < need.min():
+            return np.zeros(need.shape, bool)
+        groups = min(self.points[i].shape[1], self.points[j].shape[1])
+        a, b = _folded(self.points[i], groups), _folded(self.points[j], groups)
+        top = b.max(axis=0)
+        out = np.zeros(need.shape, bool)
+        for row in np.flatnonzero((100 + self.percent) * np.minimum(a, top).sum(axis=1, dtype=np.int64) >= need.min(axis=1)):
+            out[row] = (100 + self.percent) * np.minimum(a[row], b).sum(axis=1, dtype=np.int64) >= need[row]
+        return out
+
+
+def _folded(points: np.ndarray, groups: int) -> np.ndarray:
+    if points.shape[1] == groups:
+        return points
+    return points.reshape(len(points), -1, groups).sum(axis=1, dtype=np.uint32)
+
+
+_SETS = "doc_id long, n_shingles long, digest binary, rarest array<long>, shingles binary"
 
 
 def _described(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -115,94 +126,40 @@ def _described(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 for doc_id, i, j in zip(rows.column("doc_id").to_pylist(), begins[:-1], begins[1:]):
                     n = int(j - i)
                     spare = int((often[i:j] > 1).sum()) - -(-percent * n // 100)
-                    if not n or spare < 0:
-                        out.append((doc_id, n, None, None, None, None))
+                    if not n or spare < 0 or doc_id is None:
+                        out.append((doc_id, n, None, None, None))
                         continue
                     own, own_often, own_keys = shingles[i:j], often[i:j], keys[i:j]
                     shared = np.flatnonzero(own_often > 1)
                     first = shared[np.lexsort((own_keys[shared], own_often[shared]))[:spare + 1]]
-                    digest = np.array([n, mix(own).sum(), np.bitwise_xor.reduce(mix(own + np.uint64(7)))], np.uint64)
-                    point = np.bincount((own % np.uint64(GROUPS)).astype(int), minlength=GROUPS).astype("<u2")
-                    out.append((doc_id, n, digest.tobytes(), np.unique(own_keys[first]).astype(np.int64),
-                                point.tobytes(), own.tobytes()))
+                    out.append((doc_id, n, set_digest(own), np.unique(own_keys[first]).astype(np.int64), own.tobytes()))
         names = [part.split()[0] for part in _SETS.split(", ")]
-        types = [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary(), pa.binary()]
+        types = [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary()]
         columns = list(zip(*out)) if out else [[]] * len(names)
         return pa.table({n: pa.array(list(c), t) for n, c, t in zip(names, columns, types)})
 
     return join_answers(docs, exchange(docs, ask, common, ("u4",), ("u4",), short=True), describe, _SETS)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets reach the threshold."""
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            good = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.sort(np.concatenate([x, y]))
-                shared = int((both[1:] == both[:-1]).sum())
-                good.append(100 * shared >= percent * (len(both) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
-
-    return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
-            .select("a", "b", "x", "y").mapInArrow(check, "a long, b long"))
-
-
 def near_duplicate_groups(df: DataFrame, size: int = 5, percent: int = 75, doc_id: str = "doc_id",
                           text: str = "text") -> DataFrame:
-    """One row per document: doc_id, n_shingles and component_id, the least id reachable by links."""
+    """One row per document: doc_id, n_shingles and component_id, the least id reachable by links.
+
+    Rows that share an id count as linked; rows without one link with nothing
+    and have no component.
+    """
     spark = df.sparkSession
     folder = run_dir(spark, "near-duplicates")
-
-    def kept(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
-    described = kept(_described(chunked(df, doc_id, text), size, percent), "sets")
+    _described(chunked(df, doc_id, text), size, percent).write.parquet(f"{folder}/sets")
+    described = spark.read.parquet(f"{folder}/sets")
     candidates = described.where("digest IS NOT NULL")
     classes = candidates.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    sets = candidates.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    met = kept(sets.select("doc_id", F.explode("rarest").alias("key")), "met")
-
-    links = spark.createDataFrame([], "a long, b long")
-    open_sets = met.withColumn("label", F.col("doc_id"))
-    for attempt in range(STARS):
-        # Every set tries one other set that it meets in another component.
-        order = F.col("doc_id") if attempt == 0 else F.xxhash64("doc_id", F.lit(attempt))
-        hubs = open_sets.groupBy("key").agg(F.min_by(F.struct("doc_id", "label"), order).alias("hub"))
-        stars = (open_sets.join(hubs, "key").where("label <> hub.label").groupBy("doc_id")
-                 .agg(F.min("hub.doc_id").alias("b")).select(F.col("doc_id").alias("a"), "b"))
-        links = links.unionByName(kept(_verified(stars, sets, percent), f"star-links-{attempt}"))
-        labels = connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("label"))
-        labelled = (open_sets.drop("label").join(labels, "doc_id", "left")
-                    .select("key", "doc_id", F.coalesce("label", "doc_id").alias("label")))
-        several = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"),
-                                              F.count("*").alias("members")).where("low < high")
-        open_sets = kept(labelled.join(several.select("key", "members"), "key"), f"open-{attempt}")
-
-    # Sets of a large group meet block by block: a set goes to every pair of blocks with its own.
-    blocks = F.ceil(F.col("members") / MEET_IN_BLOCK).cast("int")
-    meeting = (open_sets.withColumn("blocks", blocks)
-               .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
-               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-               .select(F.concat_ws("-", "key", F.least("own", "other"), F.greatest("own", "other")).alias("meeting"),
-                       "doc_id", "label")
-               .join(sets.select("doc_id", "n_shingles", "point"), "doc_id"))
+    sets = candidates.join(classes.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
 
     def search(table: pa.Table) -> pa.Table:
-        ids = np.asarray(table["doc_id"])
-        points = np.frombuffer(b"".join(table["point"].to_pylist()), "<u2").reshape(-1, GROUPS)
-        x, y = pairs_within_reach(points, np.asarray(table["n_shingles"]), np.asarray(table["label"]), percent)
-        pairs = np.unique(np.sort(np.stack([ids[x], ids[y]], axis=1), axis=1), axis=0)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-    pairs = meeting.groupBy("meeting").applyInArrow(search, "a long, b long").distinct()
-    more = kept(_verified(pairs, sets, percent), "more-links")
-
-    groups = connected_components(links.unionByName(more))
-    of_class = (classes.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
-                .select("digest", F.coalesce("component", "first_id").alias("component")))
-    return (described.select("doc_id", "n_shingles", "digest").join(of_class, "digest", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
+        blocks = Blocks(table)
+        return joining_links(blocks, percent, CountTree(blocks, percent).within_reach)
+
+    groups = meeting_groups(sets.select("doc_id", F.explode("rarest").alias("key")))
+    links = links_in_groups(groups, sets.select("doc_id", "n_shingles", "shingles"), search)
+    return with_components(described, classes, links)

@@ -10,13 +10,16 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from logpulse.llm import (
     fingerprints, language_model, languages, near_duplicates, passages, pieces, quality, source_mix, token_files,
     vector_search)
+from logpulse.llm.components import connected_components
 from logpulse.llm.direct_codes import Codes, pack
+from logpulse.llm.meeting import Blocks, joining_links, links_in_groups
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 _random = random.Random(7)
@@ -118,14 +121,51 @@ def test_near_duplicates_reach_every_link(docs, nothing):
     assert near_duplicates.near_duplicate_groups(nothing).count() == 0
 
 
-def test_boxes_never_hide_a_pair_within_reach():
+def _blocks(sets):
+    """Sets of numbers as one search task gets them."""
+    return Blocks(pa.table({"doc_id": range(len(sets)), "label": range(len(sets)), "n_shingles": [len(s) for s in sets],
+                            "shingles": [np.array(sorted(s), np.uint64).tobytes() for s in sets]}))
+
+
+def _similar(a, b, percent):
+    return 100 * len(a & b) >= percent * len(a | b)
+
+
+def test_count_tree_never_hides_a_link_and_tells_long_texts_apart():
     rng = np.random.default_rng(1)
-    points = np.repeat(rng.integers(0, 4, (40, near_duplicates.GROUPS)), 5, axis=0) + rng.integers(0, 2, (200, 1))
-    sizes, labels = points.sum(axis=1), np.arange(200)
-    got = {tuple(sorted(p)) for p in zip(*near_duplicates.pairs_within_reach(points, sizes, labels, 75))}
-    want = {(a, b) for b in range(200) for a in range(b)
-            if 175 * np.minimum(points[a], points[b]).sum() >= 75 * (sizes[a] + sizes[b])}
-    assert got >= want
+    for size in (3, 300, 5000):
+        base = [set(rng.integers(0, 2**54, size).tolist()) for _ in range(30)]
+        near = [set(list(s)[:int(size * share)]) for s in base for share in (0.7, 0.76, 0.9)]
+        blocks = _blocks(base + near)
+        tree = near_duplicates.CountTree(blocks, 75)
+        sets, passed, links = [(base + near)[i] for i in blocks.order], 0, 0
+        for i in range(len(blocks)):
+            for j in range(i, len(blocks)):
+                reach, shared = tree.within_reach(i, j), blocks.overlaps(i, j)
+                for x, a in enumerate(sets[blocks.rows(i)]):
+                    for y, b in enumerate(sets[blocks.rows(j)]):
+                        assert shared[x, y] == len(a & b)
+                        assert reach[x, y] or not _similar(a, b, 75)
+                        passed += reach[x, y]
+                        links += _similar(a, b, 75)
+        assert size < 300 or passed < 2 * links
+
+
+def test_large_groups_are_searched_in_cells(spark):
+    # A chain of sets, each similar to the next only, and one set similar to none.
+    sets = [set(range(10 * i, 10 * i + 100)) for i in range(40)] + [set(range(95, 5000, 50))]
+    rows = [(i, len(s), np.array(sorted(s), np.uint64).tobytes()) for i, s in enumerate(sets)]
+    table = spark.createDataFrame(rows, "doc_id long, n_shingles long, shingles binary")
+    groups = table.select("doc_id", F.lit(0).cast("long").alias("meeting"))
+
+    def search(t):
+        return joining_links(Blocks(t), 75, lambda i, j: np.ones((1, 1), bool))
+
+    for cell in (500, 10**6):
+        links = [tuple(r) for r in links_in_groups(groups, table, search, cell).collect()]
+        found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+        assert {r["node"]: r["component"] for r in found} == {i: 0 for i in range(40)}
+        assert all(_similar(sets[a], sets[b], 75) for a, b in links)
 
 
 def test_language_model_learns_what_follows(spark):
