@@ -35,6 +35,14 @@ TOPIC = "server-logs"
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
+def interval_micros(text: str) -> int:
+    """A duration such as ``"30 seconds"`` in microseconds."""
+    value, unit = text.split()
+    scale = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600,
+             "hours": 3600, "day": 86400, "days": 86400}[unit]
+    return int(float(value) * scale * 1_000_000)
+
+
 def ensure_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC: dates, hours and days are UTC throughout."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logpulse.config import LEVELS, WATERMARK_DELAY, WINDOW_SIZE, WINDOW_SLIDE
+from logpulse.config import LEVELS, WATERMARK_DELAY, WINDOW_SIZE, WINDOW_SLIDE, interval_micros
 
 
 def batch_hours(events: DataFrame, batch_col: str = "broker_time") -> DataFrame:
@@ -46,13 +46,6 @@ def watermark_progress(events: DataFrame, delay: str = WATERMARK_DELAY,
         F.lag("watermark", 2).over(Window.orderBy("batch_id")).alias("cutoff"))
 
 
-def _interval_us(text: str) -> int:
-    value, unit = text.split()
-    scale = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600,
-             "hours": 3600, "day": 86400, "days": 86400}[unit]
-    return int(float(value) * scale * 1_000_000)
-
-
 def hourly_window_summary(events: DataFrame, size: str = WINDOW_SIZE,
                           slide: str = WINDOW_SLIDE, batch_col: str = "broker_time",
                           levels=LEVELS) -> DataFrame:
@@ -64,7 +57,7 @@ def hourly_window_summary(events: DataFrame, size: str = WINDOW_SIZE,
     window leaves about one row per window and hour, so everything the replay
     model needs comes from a single scan with one partial-aggregated exchange.
     """
-    size_us, slide_us = _interval_us(size), _interval_us(slide)
+    size_us, slide_us = interval_micros(size), interval_micros(slide)
     n = -(-size_us // slide_us)
     t = F.unix_micros("event_time")
     first = t - F.pmod(t, F.lit(slide_us))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logpulse.config import COUNT_COLUMNS, DISPLAY_NAMES, TIMELINE_COLUMNS
@@ -68,17 +68,18 @@ def timeline_as_stored(changelog: DataFrame, n: int = 50) -> DataFrame:
             .select("id", *TIMELINE_COLUMNS).orderBy("id"))
 
 
+def shares_of_levels() -> Column:
+    """The four counts of a row as ``level, log_count, percent``, under display names."""
+    total = sum((F.coalesce(F.col(c), F.lit(0)) for _, c in DISPLAY_NAMES), F.lit(0))
+    return F.array(*(F.struct(
+        F.lit(name).alias("level"), F.col(c).cast("bigint").alias("log_count"),
+        F.try_divide(F.col(c) * F.lit(100.0), F.nullif(total, F.lit(0))).cast("double").alias("percent"))
+        for name, c in DISPLAY_NAMES))
+
+
 def _distribution(one_row: DataFrame) -> DataFrame:
     """Four rows ``level, log_count, percent`` from one row of the four counts."""
-    total = sum((F.coalesce(F.col(c), F.lit(0)) for _, c in DISPLAY_NAMES[1:]),
-                F.coalesce(F.col(DISPLAY_NAMES[0][1]), F.lit(0)))
-    stack = ", ".join(f"'{name}', {col}" for name, col in DISPLAY_NAMES)
-    longform = one_row.select(total.alias("_total"),
-                              F.expr(f"stack(4, {stack}) AS (level, log_count)"))
-    return longform.select(
-        "level", F.col("log_count").cast("bigint").alias("log_count"),
-        F.try_divide(F.col("log_count") * F.lit(100.0), F.nullif("_total", F.lit(0)))
-        .cast("double").alias("percent"))
+    return one_row.select(F.inline(shares_of_levels()))
 
 
 def level_distribution(changelog: DataFrame, order_col: str = "id") -> DataFrame:

@@ -13,12 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logpulse.config import COUNT_COLUMNS, LEVELS, WINDOW_SIZE, WINDOW_SLIDE
+from logpulse.config import COUNT_COLUMNS, LEVELS, WINDOW_SIZE, WINDOW_SLIDE, interval_micros
 
 
 # Event times this close to the ends of the timestamp range have windows whose
 # bounds cannot be represented.
 _EDGE_MICROS = 2**63 - 86_400_000_000
+_STREAM_LEAD_MICROS = 2_000 * 366 * 86_400_000_000
 
 
 def _representable(events: DataFrame, time_col: str) -> DataFrame:
@@ -58,12 +59,24 @@ def level_counts(events: DataFrame, time_col: str = "event_time",
     (a delay such as ``"30 seconds"``) bounds the state of a streaming run.
     """
     df = _representable(events, time_col)
-    if watermark is not None:
-        df = df.withWatermark(time_col, watermark)
+    if watermark is None:
+        ahead = 0
+    else:
+        # A stream's first watermark is 1970-01-01 00:00, which would drop windows
+        # that end by then.  Its clock therefore runs some 2,000 years ahead, by
+        # whole slides so that windows stay aligned.
+        step = interval_micros(slide)
+        ahead = -(-_STREAM_LEAD_MICROS // step) * step
+        latest = F.timestamp_micros(F.lit(_EDGE_MICROS - ahead))
+        df = (df.where(F.col(time_col) <= latest)
+              .withColumn(time_col, F.timestamp_micros(F.unix_micros(time_col) + F.lit(ahead)))
+              .withWatermark(time_col, watermark))
     counted = (df.groupBy(F.window(time_col, size, slide).alias("window"))
                .agg(*level_count_columns(level_col, levels)))
-    return counted.select(F.col("window.start").alias("window_start"),
-                          F.col("window.end").alias("window_end"),
+    bounds = [F.col(f"window.{b}") for b in ("start", "end")]
+    if ahead:
+        bounds = [F.timestamp_micros(F.unix_micros(b) - F.lit(ahead)) for b in bounds]
+    return counted.select(bounds[0].alias("window_start"), bounds[1].alias("window_end"),
                           *[f"{lv.lower()}_count" for lv in levels])
 
 

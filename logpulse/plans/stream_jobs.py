@@ -14,11 +14,11 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import StreamingQueryException
 
-from logpulse.config import COUNT_COLUMNS, ensure_utc, run_dir, table_path
+from logpulse.config import COUNT_COLUMNS, TIMELINE_COLUMNS, ensure_utc, run_dir, table_path
 from logpulse.functions.codec import ARCHIVE_LINE_SCHEMA, RECORD_SCHEMA, utf8_text
 from logpulse.operators import serving as views
 from logpulse.operators.decode import (
@@ -32,7 +32,7 @@ from logpulse.operators.replay import replay_changelog
 from logpulse.operators.windows import level_counts
 from logpulse.sinks import parquet as store
 from logpulse.sinks.console import print_batch
-from logpulse.sinks.jdbc import JdbcServingTable
+from logpulse.sinks.jdbc import JdbcCurrentTable, JdbcServingTable
 from logpulse.sinks.topic import encode_events, publish_table, publish_table_stream, read_published
 from logpulse.sources.archive import read_archive_table
 from logpulse.sources.topic import read_records
@@ -62,13 +62,6 @@ def parquet_sink(path: str):
     return write
 
 
-def upsert_sink(path: str):
-    """Per-batch sink: merge the batch into a table of one current row per window."""
-    def write(rows: DataFrame, batch_id: int) -> None:
-        store.upsert_batch(rows.sparkSession, rows, path, batch_id)
-    return write
-
-
 def failing_sink(inner, at_batch: int, written_share: float = 0.0):
     """A sink that fails at one batch, after writing about ``written_share`` of its rows.
 
@@ -85,10 +78,10 @@ def failing_sink(inner, at_batch: int, written_share: float = 0.0):
     return write
 
 
-def _derby_table(spark: SparkSession) -> JdbcServingTable:
+def _derby_table(spark: SparkSession, kind: type[JdbcServingTable] = JdbcServingTable) -> JdbcServingTable:
     """A database table only this Spark process can see: an in-memory Derby database."""
     db = f"logpulse_{uuid.uuid4().hex[:10]}"
-    table = JdbcServingTable(f"jdbc:derby:memory:{db};create=true", "log_data")
+    table = kind(f"jdbc:derby:memory:{db};create=true", "log_data")
     table.create(spark)
     return table
 
@@ -176,12 +169,11 @@ def serving_parquet_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_window_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The replay merged into a table with one current row per window."""
+    """The replay merged into a database table with one current row per window."""
     replay = TopicReplay(spark, tables_dir, "latest_window_upsert")
-    path = f"{replay.root}/current"
-    replay.run(BatchWriter([upsert_sink(path)]))
-    return store.read_current_table(spark, path).select(
-        "window_start", "window_end", "last_batch_id", *COUNT_COLUMNS)
+    table = _derby_table(spark, JdbcCurrentTable)
+    replay.run(BatchWriter([table.merge_batch]))
+    return table.read(spark)
 
 
 def serving_jdbc_append(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -246,45 +238,50 @@ class DashboardRefresh:
     already among the newest ``n`` before it, so merging the previous view
     (at most ``n`` rows, read from its own folder) with the batch's rows
     gives the exact new view: each refresh costs the same however long the
-    serving table grows.  Every refresh is stored in its own folder tagged
-    with its batch, and the newest one is found again after a restart.
+    serving table grows.  One job writes both views: the newest window's row
+    also carries the distribution.  The newest refresh is found again after a
+    restart.
     """
 
+    _SCHEMA = ("revision_batch_id long, window_start timestamp, window_end timestamp, "
+               + ", ".join(f"{c} long" for c in COUNT_COLUMNS)
+               + ", shares array<struct<level: string, log_count: long, percent: double>>, batch_id long")
+
     def __init__(self, spark: SparkSession, path: str, n: int = 50):
         self.spark = spark
         self.path = path
         self.n = n
         self.last_batch = None
-        if store.path_exists(spark, f"{path}/timeline"):
-            self.last_batch = spark.read.parquet(f"{path}/timeline").agg(
-                F.max("batch_id")).first()[0]
+        if store.path_exists(spark, path):
+            self.last_batch = self._stored().agg(F.max("batch_id")).first()[0]
 
-    def _view(self, batch_id: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/timeline/batch_id={batch_id}")
+    def _stored(self, batch_id: int | None = None) -> DataFrame:
+        if batch_id is None:
+            return self.spark.read.schema(self._SCHEMA).parquet(self.path)
+        return self.spark.read.schema(self._SCHEMA).parquet(f"{self.path}/batch_id={batch_id}")
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
         fresh = rows.select(*CHANGELOG_COLUMNS)
         if self.last_batch is not None:
-            previous = self._view(self.last_batch).select(
-                F.col("revision_batch_id").alias("batch_id"), "window_start", "window_end",
-                *COUNT_COLUMNS)
+            previous = self._stored(self.last_batch).select(
+                F.col("revision_batch_id").alias("batch_id"), "window_start", "window_end", *COUNT_COLUMNS)
             fresh = previous.unionByName(fresh)
         newest = (views.latest_revisions(fresh, order_col="batch_id")
-                  .orderBy(F.col("window_start").desc(), F.col("window_end").desc())
-                  .limit(self.n))
-        (newest.select(F.col("batch_id").alias("revision_batch_id"), "window_start",
-                       "window_end", *COUNT_COLUMNS)
-         .coalesce(1).write.mode("overwrite").parquet(f"{self.path}/timeline/batch_id={batch_id}"))
-        timeline = self._view(batch_id).withColumnRenamed("revision_batch_id", "batch_id")
-        (views.level_distribution(timeline, order_col="batch_id").coalesce(1)
-         .write.mode("overwrite").parquet(f"{self.path}/distribution/batch_id={batch_id}"))
+                  .orderBy(F.col("window_start").desc(), F.col("window_end").desc()).limit(self.n))
+        order = Window.orderBy(F.col("window_start").desc(), F.col("window_end").desc())  # of n rows at most
+        shares = F.when(F.row_number().over(order) == 1, views.shares_of_levels())
+        (newest.select(F.col("batch_id").alias("revision_batch_id"), "window_start", "window_end", *COUNT_COLUMNS,
+                       shares.alias("shares"))
+         .coalesce(1).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}"))
         self.last_batch = batch_id
 
     def timeline(self) -> DataFrame:
         """Every stored timeline refresh: ``batch_id`` then the timeline columns."""
-        return (self.spark.read.parquet(f"{self.path}/timeline")
-                .select("batch_id", "window_start", "window_end", "info_count",
-                        "error_count", "debug_count", "warn_count"))
+        return self._stored().select("batch_id", *TIMELINE_COLUMNS)
+
+    def distribution(self) -> DataFrame:
+        """Every stored distribution refresh: ``batch_id, level, log_count, percent``."""
+        return self._stored().select("batch_id", F.inline("shares"))
 
 
 def dashboard_refresh_after_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -296,8 +293,7 @@ def dashboard_refresh_after_batch(spark: SparkSession, tables_dir: str) -> DataF
     replay = TopicReplay(spark, tables_dir, "dashboard_refresh_after_batch")
     boards = DashboardRefresh(spark, f"{replay.root}/dashboard")
     replay.run(BatchWriter([parquet_sink(f"{replay.root}/serving"), boards]))
-    return spark.read.parquet(f"{replay.root}/dashboard/distribution").select(
-        "batch_id", "level", "log_count", "percent")
+    return boards.distribution()
 
 
 # ---------------------------------------------------------------------------
@@ -412,7 +408,7 @@ def decode_stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     q.awaitTermination()
     # A fixed schema: every record may have been rejected.
     columns = "partition int, offset bigint, event_time timestamp, level string, message string"
-    return spark.read.schema(columns).parquet(decoded_path)
+    return spark.read.schema(columns).parquet(decoded_path).select("partition", "offset", "event_time", "level", "message")
 
 
 def raw_topic_stream_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -458,13 +454,13 @@ def archive_file_stream_counts(spark: SparkSession, tables_dir: str) -> DataFram
     lines = _staged_archive(spark, tables_dir, root)
     counts = level_counts(decode_lines(lines, ("event_time", "level"), ()).select("event_time", "level"),
                           watermark="30 seconds")
-    path = f"{root}/current"
-    q = start_counts_query(counts, BatchWriter([upsert_sink(path)]),
+    path = f"{root}/serving"
+    q = start_counts_query(counts, BatchWriter([parquet_sink(path)]),
                            f"{root}/checkpoint", AVAILABLE_NOW, replay=True,
                            state_partitions=2)
     q.awaitTermination()
-    return store.read_current_table(spark, path).select(
-        "window_start", "window_end", "last_batch_id", *COUNT_COLUMNS)
+    return views.latest_revisions(_changelog(spark, path), order_col="batch_id").select(
+        "window_start", "window_end", F.col("batch_id").alias("last_batch_id"), *COUNT_COLUMNS)
 
 
 def archive_publish_topic(spark: SparkSession, tables_dir: str) -> DataFrame:

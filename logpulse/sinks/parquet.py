@@ -9,7 +9,6 @@ rows instead of adding copies, and other dates stay untouched.
 
 from __future__ import annotations
 
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,15 +36,6 @@ STORED_SCHEMA = T.StructType([
     *_COUNTS,
 ])
 
-# One current row per window, as the upsert sink keeps it.
-CURRENT_SCHEMA = T.StructType([
-    T.StructField("window_date", T.DateType(), True),
-    T.StructField("window_start", T.TimestampType(), True),
-    T.StructField("window_end", T.TimestampType(), True),
-    T.StructField("last_batch_id", T.LongType(), True),
-    *_COUNTS,
-])
-
 DECODED_SCHEMA = T.StructType([
     T.StructField("partition", T.IntegerType(), True),
     T.StructField("offset", T.LongType(), True),
@@ -235,80 +225,3 @@ def compact_closed_dates(spark: SparkSession, name: str, location: str,
                   f"SET LOCATION '{target}/window_date={d.isoformat()}'")
     spark.catalog.refreshTable(name)
     return dates
-
-
-# ---------------------------------------------------------------------------
-# Upsert: one current row per window
-
-
-def _versions(spark: SparkSession, path: str) -> dict[int, str]:
-    """Committed batches of a current table and the manifest file of each."""
-    fs, folder = _fs(spark, f"{path}/manifests")
-    if not fs.exists(folder):
-        return {}
-    names = [f.getPath().getName() for f in fs.listStatus(folder)]
-    return {int(n.removesuffix(".json")): f"{path}/manifests/{n}" for n in names if n.endswith(".json")}
-
-
-def _manifest(spark: SparkSession, file: str) -> dict[str, str]:
-    """The folder that holds each date (in days since 1970), as one manifest lists them."""
-    return json.loads(spark.read.text(file, wholetext=True).first()[0])
-
-
-def _commit_manifest(spark: SparkSession, path: str, batch_id: int, folders: dict[str, str]) -> None:
-    """Make ``folders`` the current version with one rename, so readers see all of it or none."""
-    fs, folder = _fs(spark, f"{path}/manifests")
-    fs.mkdirs(folder)
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    draft = hadoop_path(f"{path}/manifests/{uuid.uuid4().hex}.draft")
-    out = fs.create(draft)
-    out.write(json.dumps(folders).encode())
-    out.close()
-    if not fs.rename(draft, hadoop_path(f"{path}/manifests/{batch_id:019d}.json")):
-        raise OSError(f"cannot commit batch {batch_id} to {path}")
-
-
-def _read_folders(spark: SparkSession, folders: list[str]) -> DataFrame:
-    if not folders:
-        return spark.createDataFrame([], CURRENT_SCHEMA)
-    return spark.read.schema(CURRENT_SCHEMA).parquet(*folders)
-
-
-def read_current_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current row of every window, as of the newest committed batch."""
-    versions = _versions(spark, path)
-    return _read_folders(spark, sorted(_manifest(spark, versions[max(versions)]).values()) if versions else [])
-
-
-def upsert_batch(spark: SparkSession, rows: DataFrame, path: str, batch_id: int) -> None:
-    """Merge one batch of revisions into a table holding one current row per window.
-
-    Batches come in ascending order and hold one row per window.  The dates
-    that a batch touches are written anew to a folder of their own, and a
-    manifest then names the folder of every date.  Files in use are never
-    changed: after a crash at any point the previous version is whole, and the
-    retried batch starts from it.  A batch that is already committed changes
-    nothing, so a stream that starts over from a new checkpoint needs a new
-    table.  Folders of earlier versions stay, for readers that still use them.
-    """
-    rows = rows.select(F.to_date("window_start").alias("window_date"), "window_start", "window_end",
-                       F.col("batch_id").alias("last_batch_id"), *COUNT_COLUMNS,
-                       F.unix_date(F.to_date("window_start")).alias("day")).persist()
-    try:
-        # Also computes the whole batch, as a stateful query needs, when there is nothing to write.
-        days = rows.agg(F.collect_set("day")).first()[0]
-        versions = _versions(spark, path)
-        if batch_id in versions or not days:
-            return
-        folders = _manifest(spark, versions[max(versions)]) if versions else {}
-        touched = [folders[str(d)] for d in days if str(d) in folders]
-        merged = rows
-        if touched:
-            kept = _read_folders(spark, touched).join(rows.select("window_start"), "window_start", "left_anti")
-            merged = rows.unionByName(kept.withColumn("day", F.unix_date("window_date")))
-        target = f"{path}/versions/{batch_id}-{uuid.uuid4().hex[:8]}"
-        (merged.repartition("day").sortWithinPartitions("day", "window_start")
-         .write.partitionBy("day").parquet(target))
-        _commit_manifest(spark, path, batch_id, folders | {str(d): f"{target}/day={d}" for d in days})
-    finally:
-        rows.unpersist()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from logpulse.config import COUNT_COLUMNS
 from logpulse.sinks import parquet as store
-from logpulse.sinks.jdbc import JdbcServingTable
+from logpulse.sinks.jdbc import JdbcCurrentTable, JdbcServingTable
 from logpulse.sources.archive import read_archive_files
 
 STORED = ["id", "window_start", "window_end", *COUNT_COLUMNS]
@@ -150,32 +150,32 @@ def _revisions(spark, batch_id, counts_by_start):
         *[(F.col("info") if c == "info_count" else F.lit(0)).cast("long").alias(c) for c in COUNT_COLUMNS])
 
 
-def _current(spark, path):
-    rows = store.read_current_table(spark, path).select(
-        F.unix_seconds("window_start").alias("s"), "last_batch_id", "info_count").collect()
+def _current(table, spark):
+    rows = table.read(spark).select(F.unix_seconds("window_start").alias("s"), "last_batch_id", "info_count").collect()
     assert len(rows) == len({r.s for r in rows})
     return {r.s: (r.last_batch_id, r.info_count) for r in rows}
 
 
-def test_interrupted_upsert_loses_nothing(spark, tmp_path, monkeypatch):
-    path, day = str(tmp_path / "current"), 86400
-    assert _current(spark, path) == {}
-    store.upsert_batch(spark, _revisions(spark, 0, {0: 1, 15: 1, day: 1}), path, 0)
-    before = {0: (0, 1), 15: (0, 1), day: (0, 1)}
-    assert _current(spark, path) == before
-
-    update = _revisions(spark, 1, {15: 5, 30: 2})
-    with monkeypatch.context() as crash:
-        def fail(*args):
-            raise OSError("stopped before the commit")
-        crash.setattr(store, "_commit_manifest", fail)
-        with pytest.raises(OSError):
-            store.upsert_batch(spark, update, path, 1)
-    assert _current(spark, path) == before
-
-    after = before | {15: (1, 5), 30: (1, 2)}
-    for _ in range(2):  # the retry, and a repeat of the committed batch
-        store.upsert_batch(spark, update, path, 1)
-        assert _current(spark, path) == after
-    store.upsert_batch(spark, _revisions(spark, 2, {}), path, 2)
-    assert _current(spark, path) == after
+def test_merged_batches_keep_one_row_per_window(spark):
+    table = JdbcCurrentTable(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", "current_counts")
+    table.create(spark)
+    far = 10**12  # a window beyond any database's timestamps
+    table.merge_batch(_revisions(spark, 0, {-30: 1, 0: 1, 15: 1, far: 1}), 0)
+    assert _current(table, spark) == {-30: (0, 1), 0: (0, 1), 15: (0, 1), far: (0, 1)}
+    after = {-30: (0, 1), 0: (0, 1), 15: (1, 5), 30: (1, 2), far: (0, 1)}
+    for _ in range(2):
+        table.merge_batch(_revisions(spark, 1, {15: 5, 30: 2}), 1)
+        assert _current(table, spark) == after
+    table.merge_batch(_revisions(spark, 0, {15: 1}), 0)  # an old batch again
+    table.merge_batch(_revisions(spark, 2, {}), 2)
+    assert _current(table, spark) == after
+
+
+def test_several_tasks_read_every_database_row_once(spark):
+    table = JdbcServingTable(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    table.create(spark)
+    assert table.read(spark).count() == 0
+    table.append_batch(_revisions(spark, 0, {15 * i: i for i in range(100)}), 0)
+    got = table.read(spark, tasks=5)
+    assert got.rdd.getNumPartitions() == 5
+    assert sorted(r.info_count for r in got.collect()) == list(range(100))

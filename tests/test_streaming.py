@@ -261,3 +261,14 @@ def test_waiting_ends_when_one_of_two_live_queries_stops(spark):
     finally:
         for q in live:
             q.stop()
+
+
+def test_stream_keeps_windows_before_1970(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up events around 1970 and in 1912, far older than a stream's first watermark.
+    rows = [(None, json.dumps({"timestamp": at, "level": "INFO"}).encode(), "server-logs", 0, i,
+             dt.datetime(2024, 1, 1, tzinfo=UTC), 0) for i, at in enumerate([-1_830_384_000.5, -46, -20, 0, 7])]
+    spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.parquet(os.path.join(folder, "log_messages.parquet"))
+    got = SJ.stream_level_counts_app(spark, folder)
+    assert _as_map(got) == _all_windows(spark, folder)
+    assert len(_as_map(got)[0]) == 8
