@@ -391,3 +391,63 @@ SELECT make_timestamp(min(slot) * 15000000) AS episode_start, max(window_end) AS
        count(*) AS windows, max(error_count) AS max_error_count,
        max(error_share) AS peak_error_share
 FROM marked GROUP BY episode"""
+
+# Histories, alerts and patterns.
+LOG_EVENT_HISTORY_SQL = f"""SELECT CAST(event_time AS DATE) AS event_date, event_time, level, message,
+       count(*) FILTER (WHERE topic) AS topic_copies, count(*) FILTER (WHERE NOT topic) AS archive_copies
+FROM (SELECT event_time, level, message, true AS topic FROM ({DECODE_LOG_MESSAGES_SQL})
+      UNION ALL SELECT event_time, level, message, false FROM ({DECODE_ARCHIVE_LINES_SQL}))
+WHERE event_time IS NOT NULL GROUP BY ALL"""
+
+ARCHIVE_LOAD_ONCE_SQL = f"""WITH files AS (
+  SELECT file_path, count(*) AS lines, max(file_modified) AS file_time,
+         list(DISTINCT {{'n': line_no, 'v': value}} ORDER BY {{'n': line_no, 'v': value}}) AS content
+  FROM log_archive GROUP BY file_path
+), decoded_lines AS (
+  SELECT file_path, count(event_time) AS events FROM ({DECODE_ARCHIVE_LINES_SQL}) GROUP BY file_path
+), named AS (
+  SELECT *, first_value(file_path) OVER (PARTITION BY content ORDER BY file_time, file_path) AS loaded FROM files
+)
+SELECT file_path, lines, events, lines - events AS rejected_lines,
+       CASE WHEN loaded <> file_path THEN loaded END AS copy_of
+FROM named JOIN decoded_lines USING (file_path)"""
+
+SERVING_REPAIR_SQL = f"""WITH changelog AS ({REPLAY_CHANGELOG_SQL}),
+present AS (
+  SELECT *, debug_count + info_count + warn_count + error_count AS total FROM changelog
+  QUALIFY row_number() OVER (PARTITION BY window_start ORDER BY batch_id DESC) = 1
+)
+SELECT (SELECT coalesce(max(batch_id) + 1, 0) FROM changelog) AS batch_id, r.*,
+       r.debug_count + r.info_count + r.warn_count + r.error_count - coalesce(p.total, 0) AS missed_events
+FROM ({LEVEL_COUNTS_SQL}) r LEFT JOIN present p ON r.window_start = p.window_start
+WHERE p.window_start IS NULL
+   OR (r.debug_count, r.info_count, r.warn_count, r.error_count)
+      <> (p.debug_count, p.info_count, p.warn_count, p.error_count)"""
+
+SERVING_HISTORY_CUTOVER_SQL = f"""SELECT window_start, window_end,
+       coalesce(sum(debug_count), 0) AS debug_count, coalesce(sum(info_count), 0) AS info_count,
+       coalesce(sum(warn_count), 0) AS warn_count, coalesce(sum(error_count), 0) AS error_count,
+       CASE count(DISTINCT origin) WHEN 2 THEN 'both' ELSE min(origin) END AS origin
+FROM (SELECT window_start, window_end, debug_count, info_count, warn_count, error_count, 'earlier' AS origin
+      FROM ({LATEST_REVISIONS_SQL})
+      UNION ALL SELECT window_start, window_end, debug_count, info_count, warn_count, error_count, 'topic'
+      FROM ({LEVEL_COUNTS_SQL}))
+GROUP BY window_start, window_end"""
+
+ERROR_MESSAGE_PATTERNS_SQL = f"""WITH waves AS ({ERROR_WAVE_WINDOWS_SQL}),
+errors AS (
+  SELECT event_time, regexp_replace(split_part(message, chr(10), 1), '[0-9]+', '#', 'g') AS pattern
+  FROM ({DECODE_LOG_MESSAGES_SQL}) WHERE level = 'ERROR' AND message IS NOT NULL
+)
+SELECT pattern, count(*) AS events,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM waves w WHERE w.window_start <= errors.event_time
+                                      AND errors.event_time < w.window_end)) AS wave_events,
+       min(event_time) AS first_time, max(event_time) AS last_time
+FROM errors GROUP BY pattern"""
+
+ERROR_WAVE_ALERTS_SQL = f"""SELECT batch_id, window_start, window_end, error_count, total,
+       error_count / total AS error_share
+FROM (SELECT *, debug_count + info_count + warn_count + error_count AS total
+      FROM ({REPLAY_CHANGELOG_TIME_BOUND_SQL}))
+WHERE total >= 5 AND error_count > 0.5 * total
+QUALIFY row_number() OVER (PARTITION BY window_start ORDER BY batch_id) = 1"""

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import StreamingQueryException
 
+from logpulse.application import Settings
+from logpulse.application import run as run_application
 from logpulse.config import COUNT_COLUMNS, TIMELINE_COLUMNS, ensure_utc, run_dir, table_path
 from logpulse.functions.codec import ARCHIVE_LINE_SCHEMA, RECORD_SCHEMA, utf8_text
 from logpulse.operators import serving as views
@@ -36,6 +38,7 @@ from logpulse.sinks.jdbc import JdbcCurrentTable, JdbcServingTable
 from logpulse.sinks.topic import encode_events, publish_table, publish_table_stream, read_published
 from logpulse.sources.archive import read_archive_table
 from logpulse.sources.topic import read_records
+from logpulse.streaming.alerts import ErrorWaveAlerts
 from logpulse.streaming.counting import (
     BatchWriter,
     run_until_terminated,
@@ -230,6 +233,14 @@ def append_mode_final_windows(spark: SparkSession, tables_dir: str) -> DataFrame
     return _changelog(spark, path).select("window_start", "window_end", *COUNT_COLUMNS)
 
 
+def error_wave_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One alert per window, raised in the batch in which ERROR events first dominate it."""
+    replay = TopicReplay(spark, tables_dir, "error_wave_alerts", lead_bound="1 hour")
+    alerts = ErrorWaveAlerts(f"{replay.root}/alerts")
+    replay.run(BatchWriter([alerts]))
+    return alerts.read(spark).select("batch_id", "window_start", "window_end", "error_count", "total", "error_share")
+
+
 class DashboardRefresh:
     """Per-batch sink that recomputes the timeline and distribution views.
 
@@ -344,6 +355,15 @@ def stream_level_counts_app(spark: SparkSession, tables_dir: str,
     return _changelog(spark, serving)
 
 
+def live_log_application(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The deployed application on a stored topic and an empty in-memory database; returns its table."""
+    settings = Settings.from_environment({
+        "BOOTSTRAP_SERVERS": "none", "MARIADB_URL": f"jdbc:derby:memory:live_{uuid.uuid4().hex[:10]};create=true"})
+    ensure_utc(spark)
+    run_application(spark, settings, run_dir(spark, "live_log_application"), _topic_stream(spark, tables_dir), AVAILABLE_NOW)
+    return settings.table().read(spark).select("id", "window_start", "window_end", *COUNT_COLUMNS)
+
+
 def run_until_terminated_app(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Start a serving query and a console query and block until any of them ends.
 

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from logpulse.plans import archive_jobs as A
+from logpulse.plans import history_jobs as H
 from logpulse.plans import reference_sql as R
 from logpulse.plans import serving_jobs as S
 from logpulse.plans import stream_jobs as SJ
@@ -55,6 +56,11 @@ CASES = [
     (A.rejected_archive_lines, R.REJECTED_ARCHIVE_LINES_SQL),
     (A.level_counts_archive, R.LEVEL_COUNTS_ARCHIVE_SQL),
     (SJ.level_counts_replay_batch, R.REPLAY_CHANGELOG_SQL),
+    (H.log_event_history, R.LOG_EVENT_HISTORY_SQL),
+    (H.archive_load_once, R.ARCHIVE_LOAD_ONCE_SQL),
+    (H.serving_repair, R.SERVING_REPAIR_SQL),
+    (H.serving_history_cutover, R.SERVING_HISTORY_CUTOVER_SQL),
+    (H.error_message_patterns, R.ERROR_MESSAGE_PATTERNS_SQL),
 ]
 
 
