@@ -30,7 +30,7 @@ def latest_revisions(changelog: DataFrame, order_col: str = "id") -> DataFrame:
     latest = (changelog.where(F.col("window_start").isNotNull())
               .groupBy(*WINDOW_KEY)
               .agg(F.max_by(F.struct(*cols), F.col(order_col)).alias("_r")))
-    return latest.select(*WINDOW_KEY, *[F.col(f"_r.{c}").alias(c) for c in cols])
+    return latest.select(*WINDOW_KEY, "_r.*")
 
 
 def _newest_first(df: DataFrame):

@@ -265,6 +265,11 @@ class DashboardRefresh:
         self.last_batch = None
         if store.path_exists(spark, path):
             self.last_batch = self._stored().agg(F.max("batch_id")).first()[0]
+        # Building columns takes longer than merging n rows, so they are built once.
+        self._newest_first = [F.col("window_start").desc(), F.col("window_end").desc()]
+        self._rank = F.row_number().over(Window.orderBy(*self._newest_first))
+        self._view = [F.col("batch_id").alias("revision_batch_id"), *(F.col(c) for c in CHANGELOG_COLUMNS[1:]),
+                      F.when(F.col("rank") == 1, views.shares_of_levels()).alias("shares")]
 
     def _stored(self, batch_id: int | None = None) -> DataFrame:
         if batch_id is None:
@@ -272,18 +277,15 @@ class DashboardRefresh:
         return self.spark.read.schema(self._SCHEMA).parquet(f"{self.path}/batch_id={batch_id}")
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
-        fresh = rows.select(*CHANGELOG_COLUMNS)
+        # A batch has one row per window, so its newest n rows are enough.
+        fresh = rows.select(CHANGELOG_COLUMNS).orderBy(self._newest_first).limit(self.n)
         if self.last_batch is not None:
-            previous = self._stored(self.last_batch).select(
-                F.col("revision_batch_id").alias("batch_id"), "window_start", "window_end", *COUNT_COLUMNS)
-            fresh = previous.unionByName(fresh)
-        newest = (views.latest_revisions(fresh, order_col="batch_id")
-                  .orderBy(F.col("window_start").desc(), F.col("window_end").desc()).limit(self.n))
-        order = Window.orderBy(F.col("window_start").desc(), F.col("window_end").desc())  # of n rows at most
-        shares = F.when(F.row_number().over(order) == 1, views.shares_of_levels())
-        (newest.select(F.col("batch_id").alias("revision_batch_id"), "window_start", "window_end", *COUNT_COLUMNS,
-                       shares.alias("shares"))
-         .coalesce(1).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}"))
+            previous = self._stored(self.last_batch).drop("batch_id", "shares").toDF(*CHANGELOG_COLUMNS)
+            fresh = previous.union(fresh)
+        # At most 2 n rows: one partition needs no exchange.
+        (views.latest_revisions(fresh.coalesce(1), order_col="batch_id").withColumn("rank", self._rank)
+         .where(f"rank <= {self.n}").select(self._view)
+         .write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}"))
         self.last_batch = batch_id
 
     def timeline(self) -> DataFrame:
