@@ -13,7 +13,7 @@ alike and never fails a job on bad input:
   quoted (``"NaN"`` included), not a number, or too large for 64-bit
   microseconds.  Very old and far-future times are kept;
 * ``level`` and ``message`` are the field text as sent (a number gives its
-  digits), without trimming or case change.
+  digits, ``3.50`` included), without trimming or case change.
 
 The payload is parsed once into a VARIANT, which keeps JSON numbers as exact
 decimals, so event times are exact to the microsecond where a DOUBLE parse
@@ -75,6 +75,19 @@ def payload_of(elements: Column) -> Column:
     return F.when(F.size(elements) == 2, elements[0])
 
 
+def text_as_sent(parsed: Column, text: Column, field: str) -> Column:
+    """A text field's value as it stands in the payload ``text``.
+
+    Parsing rewrites values that are not JSON strings, such as ``3.50`` or
+    ``{"a": 1}``.  Those are taken from the payload itself; all others, and values
+    nested more than one level deep, stay as parsed.
+    """
+    raw = F.regexp_extract(text, rf'"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*|\{{[^{{}}]*\}}|\[[^\[\]]*\])', 1)
+    rest = [F.regexp_replace(c, r"[\s0-9.eE+-]", "") for c in (raw, parsed)]  # what parsing leaves alone
+    same = F.when(raw.rlike(r"^[{\[]"), rest[0] == rest[1]).otherwise(raw.try_cast("double") == parsed.try_cast("double"))
+    return F.when(parsed.rlike(r"^[-0-9{\[]") & (raw != "") & same, raw).otherwise(parsed)
+
+
 def event_time_of(timestamp: Column) -> Column:
     """Event time from the ``timestamp`` field, null unless it is a JSON number."""
     numeric = F.schema_of_variant(timestamp).rlike(_NUMERIC_VARIANT)

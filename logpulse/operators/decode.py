@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logpulse.functions.codec import event_time_of, parsed_elements, payload_of, utf8_text
+from logpulse.functions.codec import event_time_of, parsed_elements, payload_of, text_as_sent, utf8_text
 
 
 ALL_FIELDS = ("event_time", "level", "message")
@@ -15,8 +15,8 @@ def _payload_fields(fields) -> list:
     payload = payload_of(F.col("_payload"))
     exprs = {
         "event_time": event_time_of(payload["timestamp"]),
-        "level": payload["level"],
-        "message": payload["message"],
+        "level": text_as_sent(payload["level"], F.col("_text"), "level"),
+        "message": text_as_sent(payload["message"], F.col("_text"), "message"),
     }
     return [exprs[f].alias(f) for f in fields]
 
@@ -30,8 +30,8 @@ def decode_text(df: DataFrame, text: Column, keep: list[Column],
     ``event_time`` (such as the one a window adds) is evaluated on the
     decoded column instead of parsing the payload again.
     """
-    parsed = df.select(*keep, parsed_elements(text).alias("_payload"))
-    names = [c for c in parsed.columns if c != "_payload"]
+    parsed = df.select(*keep, text.alias("_text")).select("*", parsed_elements(F.col("_text")).alias("_payload"))
+    names = parsed.columns[:-2]
     row = F.struct(*[F.col(f"`{n}`") for n in names], *_payload_fields(fields))
     return parsed.select(F.inline(F.array(row)))
 

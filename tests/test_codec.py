@@ -147,3 +147,14 @@ def test_extreme_event_times_fail_no_job(spark):
                        " FROM VALUES (9223372036854775000L), (-9223372036854775000L), (-1L) AS t(m)")
     assert level_counts(events).count() == assign_windows(events).count() == 2
     assert late_arrivals(events).count() == 1
+
+
+def test_fields_that_are_no_strings_keep_their_text(spark):
+    sent = ["3.50", "1e3", "-0.10", '{"a" : 1.0,  "b": "x"}', "[1,  2.50]", "true", "12345678901234567890.50"]
+    values = [f'{{"timestamp": 1, "level": {v},\n"message" : {v}, "other": {{"level": 7}}}}' for v in sent]
+    values += ['{"timestamp": 1, "level": "3.5", "message": "7 of \\"level\\": 3.50"}',
+               '{"o": {"level": 9.0}, "timestamp": 1, "level": "9.00", "message": "{}"}']
+    got = [(r.level, r.message) for r in decode_records(_records(spark, values)).orderBy("offset").collect()]
+    assert got[:len(sent)] == [(v, v) for v in sent]
+    assert got[len(sent)] == ("3.5", '7 of "level": 3.50')
+    assert got[len(sent) + 1][1] == "{}"
