@@ -15,7 +15,7 @@ from logpulse.llm.words import ranges
 
 # Distinct chunks a task remembers; beyond it the table starts anew, which
 # costs time only.
-MOST_CHUNKS = 1_500_000
+MOST_CHUNKS = 1_000_000
 
 
 class ChunkTable:
@@ -25,7 +25,7 @@ class ChunkTable:
 
     def _clear(self) -> None:
         self.keys = np.zeros(0, np.uint64)
-        self.starts = self.counts = np.zeros(0, np.int64)
+        self.starts = self.counts = np.zeros(0, np.int32)
         self.ids = np.zeros(0, np.int32)
 
     def _add(self, keys: np.ndarray, chunks: list[str]) -> None:
@@ -35,11 +35,11 @@ class ChunkTable:
         counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
         ids = np.fromiter((i for one in encoded for i in one), np.int32, int(counts.sum()))
         starts = len(self.ids) + np.cumsum(counts) - counts
-        all_keys = np.concatenate([self.keys, keys])
-        order = np.argsort(all_keys, kind="stable")
-        self.keys = all_keys[order]
-        self.starts = np.concatenate([self.starts, starts])[order]
-        self.counts = np.concatenate([self.counts, counts])[order]
+        # Both lists of keys are in order, so new ones are inserted at their places.
+        at = np.searchsorted(self.keys, keys)
+        self.keys = np.insert(self.keys, at, keys)
+        self.starts = np.insert(self.starts, at, starts)
+        self.counts = np.insert(self.counts, at, counts)
         self.ids = np.concatenate([self.ids, ids])
 
     def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,5 +63,5 @@ class ChunkTable:
             else:
                 self._add(keys[~known], chunks)
             at, _ = self._find(keys)
-        begin, counts = self.starts[at][where], self.counts[at][where]
+        begin, counts = self.starts[at][where].astype(np.int64), self.counts[at][where].astype(np.int64)
         return self.ids[ranges(begin, counts)], counts

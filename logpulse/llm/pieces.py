@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from logpulse.llm.chunk_table import ChunkTable
-from logpulse.llm.words import byte_codes, rolling, slices, span_hash, utf8
+from logpulse.llm.words import byte_codes, free_unused_memory, rolling, slices, span_hash, utf8
 
 MARK = "▁"
 _MARK_BYTES = MARK.encode()
@@ -91,6 +91,7 @@ def encode_pieces(df: DataFrame, model_file: str, text: str = "text", ids: str =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model_file)
         for batch in batches:
+            free_unused_memory()
             for part in slices(batch, text):
                 flat, counts = encoder.encode(part.column(text))
                 offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)

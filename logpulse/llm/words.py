@@ -8,6 +8,8 @@ chance of about 2**-60.
 
 from __future__ import annotations
 
+import contextlib
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -91,6 +93,13 @@ def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES,
         start = end
 
 
+def free_unused_memory() -> None:
+    """Give memory that is free back to the system; Python workers live on after a task and would keep it."""
+    pa.default_memory_pool().release_unused()
+    with contextlib.suppress(AttributeError, OSError):  # only the GNU C library has it
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 class Words:
     """The words of a text column.
 
