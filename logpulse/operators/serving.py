@@ -211,3 +211,21 @@ def revision_regressions(changelog: DataFrame) -> DataFrame:
         fell = cond if fell is None else fell | cond
     return (prev.where(F.col("prev_id").isNotNull() & fell)
             .select("id", "window_start", "prev_id"))
+
+
+def panels_as_stored(changelog: DataFrame, n: int = 50) -> DataFrame:
+    """Both panels over the first ``n`` stored rows of a streamed table, superseded revisions included.
+
+    A table written by a stream has no generated id: its write order is the batch,
+    then the window.  ``panel`` timeline gives every row as four levels, with a
+    null ``percent``; panel distribution gives the shares of the last row alone.
+    """
+    order = ["batch_id", "window_start"]
+    rank = F.row_number().over(Window.orderBy(*order))  # of n rows at most
+    first = changelog.orderBy(*order).limit(n).withColumn("rank", rank)
+    last = F.col("rank") == F.max("rank").over(Window.partitionBy())
+    panels = F.when(last, F.array(F.lit("timeline"), F.lit("distribution"))).otherwise(F.array(F.lit("timeline")))
+    return (first.withColumn("panels", panels).withColumn("panel", F.explode("panels"))
+            .select("panel", *order, "window_end", F.inline(shares_of_levels()))
+            .select("panel", *order, "window_end", "level", "log_count",
+                    F.when(F.col("panel") == "distribution", F.col("percent")).alias("percent")))

@@ -14,7 +14,7 @@ from logpulse.functions.codec import utf8_text
 from logpulse.operators import history
 from logpulse.operators.decode import ALL_FIELDS, decode_lines, decode_text, rejected_lines, rejected_records, timed
 from logpulse.operators.patterns import error_patterns, pattern_summary, wave_slots
-from logpulse.operators.serving import latest_revisions
+from logpulse.operators.serving import latest_revisions, panels_as_stored
 from logpulse.plans import serving_jobs, topic_jobs
 from logpulse.plans.stream_jobs import level_counts_replay_batch
 from logpulse.sinks import parquet as store
@@ -61,6 +61,21 @@ def archive_load_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.join(copies, "file_path", "left").select("file_path", "lines", "events", "rejected_lines", "copy_of")
 
 
+def _streamed_table(spark: SparkSession, tables_dir: str, job: str) -> str:
+    """A serving table that holds what the hourly replay of the topic stores."""
+    ensure_utc(spark)
+    path = f"{run_dir(spark, job)}/serving"
+    streamed = level_counts_replay_batch(spark, tables_dir).withColumn("window_date", F.to_date("window_start"))
+    store.write_serving_batch(streamed, path)
+    return path
+
+
+def streamed_dashboard_panels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Timeline and distribution as first stored, on the serving table that the stream writes."""
+    stored = store.read_serving_table(spark, _streamed_table(spark, tables_dir, "streamed_dashboard_panels"))
+    return panels_as_stored(stored)
+
+
 def repair_serving_table(spark: SparkSession, path: str, recount: DataFrame) -> DataFrame:
     """Append a revision for every window that the serving table at ``path`` lacks or counts wrongly.
 
@@ -81,10 +96,7 @@ def repair_serving_table(spark: SparkSession, path: str, recount: DataFrame) ->
 
 def serving_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Correct a streamed serving table that lost late events, from a recount of the topic."""
-    ensure_utc(spark)
-    path = f"{run_dir(spark, 'serving_repair')}/serving"
-    streamed = level_counts_replay_batch(spark, tables_dir).withColumn("window_date", F.to_date("window_start"))
-    store.write_serving_batch(streamed, path)
+    path = _streamed_table(spark, tables_dir, "serving_repair")
     return repair_serving_table(spark, path, topic_jobs.level_counts(spark, tables_dir))
 
 

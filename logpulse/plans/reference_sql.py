@@ -451,3 +451,17 @@ FROM (SELECT *, debug_count + info_count + warn_count + error_count AS total
       FROM ({REPLAY_CHANGELOG_TIME_BOUND_SQL}))
 WHERE total >= 5 AND error_count > 0.5 * total
 QUALIFY row_number() OVER (PARTITION BY window_start ORDER BY batch_id) = 1"""
+
+STREAMED_DASHBOARD_PANELS_SQL = f"""WITH first_rows AS (
+  SELECT *, row_number() OVER (ORDER BY batch_id, window_start) AS rank FROM ({REPLAY_CHANGELOG_SQL})
+  ORDER BY batch_id, window_start LIMIT 50
+), levels AS (
+  SELECT f.*, level, log_count, debug_count + info_count + warn_count + error_count AS total
+  FROM first_rows f, LATERAL (VALUES ('Debug', debug_count), ('Error', error_count),
+                                     ('Info', info_count), ('Warning', warn_count)) v(level, log_count)
+)
+SELECT 'timeline' AS panel, batch_id, window_start, window_end, level, log_count, NULL::DOUBLE AS percent FROM levels
+UNION ALL
+SELECT 'distribution', batch_id, window_start, window_end, level, log_count,
+       CASE WHEN total > 0 THEN 100.0 * log_count / total END
+FROM levels WHERE rank = (SELECT max(rank) FROM first_rows)"""

@@ -124,7 +124,7 @@ def serving_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = _stored(spark, tables_dir).withColumn("window_date", F.to_date("window_start"))
     stored.repartition(8).write.insertInto(name)
     for _ in range(2):
-        store.compact_closed_dates(spark, name, root)
+        store.compact_closed_dates(spark, name, root, open_from=dt.date.today())
     return spark.table(name).select(*STORED_COLUMNS)
 
 

@@ -9,6 +9,7 @@ rows instead of adding copies, and other dates stay untouched.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -193,11 +194,11 @@ def insert_with_defaults(spark: SparkSession, name: str, rows: DataFrame) -> Non
 
 
 def compact_closed_dates(spark: SparkSession, name: str, location: str,
-                         open_from=None, rows_per_file: int = 5_000_000) -> list:
+                         open_from: dt.date, rows_per_file: int = 5_000_000) -> list:
     """Rewrite each closed ``window_date`` of table ``name`` into few large files.
 
-    Dates before ``open_from`` (by default the newest date in the table) are
-    closed.  All closed dates are rewritten by one job into a new folder,
+    Dates before ``open_from`` are closed.  Give today or an earlier date: windows
+    of a wrong clock may lie far ahead, so the table itself cannot tell.  All closed dates are rewritten by one job into a new folder,
     range-partitioned so that files hold about ``rows_per_file`` rows and a
     large date is split over several tasks.  Each date is then switched to
     its new files by one catalog update, so a reader plans with either the
@@ -205,11 +206,6 @@ def compact_closed_dates(spark: SparkSession, name: str, location: str,
     Returns the dates switched.
     """
     table = spark.table(name)
-    if open_from is None:
-        newest = table.agg(F.max("window_date")).first()[0]
-        if newest is None:
-            return []
-        open_from = newest
     closed = table.where(F.col("window_date") < F.lit(open_from))
     n_rows = closed.count()
     if n_rows == 0:

@@ -58,6 +58,7 @@ CASES = [
     (SJ.level_counts_replay_batch, R.REPLAY_CHANGELOG_SQL),
     (H.log_event_history, R.LOG_EVENT_HISTORY_SQL),
     (H.archive_load_once, R.ARCHIVE_LOAD_ONCE_SQL),
+    (H.streamed_dashboard_panels, R.STREAMED_DASHBOARD_PANELS_SQL),
     (H.serving_repair, R.SERVING_REPAIR_SQL),
     (H.serving_history_cutover, R.SERVING_HISTORY_CUTOVER_SQL),
     (H.error_message_patterns, R.ERROR_MESSAGE_PATTERNS_SQL),

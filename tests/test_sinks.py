@@ -101,7 +101,7 @@ def test_compaction_rewrites_closed_dates_into_few_files(spark, data_root, tmp_p
     store.create_serving_table(spark, name, str(tmp_path / "t"), partitioned=True)
     stored.repartition(16).write.insertInto(name)
     before = spark.table(name).select(F.input_file_name()).distinct().count()
-    dates = store.compact_closed_dates(spark, name, str(tmp_path))
+    dates = store.compact_closed_dates(spark, name, str(tmp_path), open_from=dt.date(2025, 3, 2))
     after = spark.table(name).select(F.input_file_name()).distinct().count()
     assert dates and after < before
     got = spark.table(name).select(*STORED)
