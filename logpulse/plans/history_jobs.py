@@ -6,6 +6,9 @@ checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from logpulse.operators.patterns import error_patterns, pattern_summary, wave_sl
 from logpulse.operators.serving import latest_revisions, panels_as_stored
 from logpulse.plans import serving_jobs, topic_jobs
 from logpulse.plans.stream_jobs import level_counts_replay_batch
+from logpulse.sinks import compacted
 from logpulse.sinks import parquet as store
 from logpulse.sources.archive import read_archive_table
 from logpulse.sources.topic import read_records
@@ -61,11 +65,11 @@ def archive_load_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.join(copies, "file_path", "left").select("file_path", "lines", "events", "rejected_lines", "copy_of")
 
 
-def _streamed_table(spark: SparkSession, tables_dir: str, job: str) -> str:
+def _streamed_table(spark: SparkSession, tables_dir: str, job: str, lead_bound: str | None = None) -> str:
     """A serving table that holds what the hourly replay of the topic stores."""
     ensure_utc(spark)
     path = f"{run_dir(spark, job)}/serving"
-    streamed = level_counts_replay_batch(spark, tables_dir).withColumn("window_date", F.to_date("window_start"))
+    streamed = level_counts_replay_batch(spark, tables_dir, lead_bound).withColumn("window_date", F.to_date("window_start"))
     store.write_serving_batch(streamed, path)
     return path
 
@@ -100,6 +104,16 @@ def serving_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repair_serving_table(spark, path, topic_jobs.level_counts(spark, tables_dir))
 
 
+def streamed_table_compaction(spark: SparkSession, tables_dir: str,
+                              open_from: dt.date = dt.date(2025, 3, 16)) -> DataFrame:
+    """Compact the closed dates of a streamed serving table and read the whole table back."""
+    path = _streamed_table(spark, tables_dir, "streamed_table_compaction", lead_bound="1 hour")
+    name = f"logpulse_compacted_{uuid.uuid4().hex[:10]}"
+    compacted.create_compacted_dates(spark, name, f"{run_dir(spark, 'streamed_table_compaction')}/unused")
+    compacted.compact_streamed_dates(spark, path, name, open_from)
+    return compacted.read_compacted(spark, path, name)
+
+
 def serving_history_cutover(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The earlier serving table's history and the topic's recount as one new table by date."""
     ensure_utc(spark)

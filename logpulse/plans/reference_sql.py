@@ -465,3 +465,7 @@ UNION ALL
 SELECT 'distribution', batch_id, window_start, window_end, level, log_count,
        CASE WHEN total > 0 THEN 100.0 * log_count / total END
 FROM levels WHERE rank = (SELECT max(rank) FROM first_rows)"""
+
+STREAMED_TABLE_COMPACTION_SQL = f"""SELECT batch_id, CAST(window_start AS DATE) AS window_date,
+       window_start, window_end, debug_count, info_count, warn_count, error_count
+FROM ({REPLAY_CHANGELOG_TIME_BOUND_SQL})"""

@@ -134,15 +134,20 @@ def _changelog(spark: SparkSession, path: str) -> DataFrame:
     return store.read_serving_table(spark, path).select(*CHANGELOG_COLUMNS)
 
 
-def level_counts_replay_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+def level_counts_replay_batch(spark: SparkSession, tables_dir: str, lead_bound: str | None = None) -> DataFrame:
     """The rows the hourly replay emits, computed as one batch job instead of a stream.
 
     Same result as :func:`level_counts_replay_changelog`, from one scan and
-    one aggregate: for backfills, or to check a stream's changelog.
+    one aggregate: for backfills, or to check a stream's changelog.  With a
+    ``lead_bound``, as :func:`level_counts_replay_time_bound`: events dated
+    further ahead of their broker time are left out.
     """
     ensure_utc(spark)
     records = read_records(spark, table_path(tables_dir, "log_messages"))
     events = decode_records(records, ("event_time", "level"), ("broker_time",))
+    if lead_bound is not None:
+        ahead = F.col("event_time") > F.col("broker_time") + F.expr(f"INTERVAL {lead_bound}")
+        events = events.where(~F.coalesce(ahead, F.lit(False)))
     return replay_changelog(events)
 
 
