@@ -8,8 +8,10 @@ switch between documents of different languages.  Forward-backward gives every
 word's probabilities, over stretches of ``STRETCH`` words; a text gets the
 language with the greatest mean probability over all its words.
 
-The weights are fitted on at most ``MOST_EXAMPLES`` documents, and of a long one
-on ``RUNS`` runs of words spread evenly from its first word to its last.
+The weights are fitted on a sample of whole documents: at most ``MOST_EXAMPLES``
+and at most ``MOST_BYTES`` of text, shared equally among the languages, so that a
+rare one has its examples.  A document longer than its language's share is not
+drawn; it still counts in the lexicon.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logpulse.llm.tallies import tally
@@ -28,7 +30,7 @@ LEXICON = 1 << 16
 FEATURES = 1 << 14
 STRETCH = 64
 MOST_EXAMPLES = 2000
-RUNS = 6
+MOST_BYTES = 4 << 20
 EPOCHS = 12
 UNKNOWN = "und"
 
@@ -126,13 +128,20 @@ class Tagger:
                 np.where(letters, np.clip(sums.max(axis=1), 0, 1), 0.0))
 
 
-def _spread_words(text: str) -> Column:
-    """Runs of half a stretch, evenly spread over a whole text; short texts keep all words."""
-    run = STRETCH // 2
-    words = F.split(text, r"[\x20\x09-\x0D]+")
-    runs = F.transform(F.sequence(F.lit(0), F.lit(RUNS - 1)), lambda i: F.slice(
-        words, F.floor(i * (F.size(words) - run) / (RUNS - 1)).cast("int") + 1, F.lit(run)))
-    return F.when(F.size(words) > RUNS * run, F.array_join(F.flatten(runs), " ")).otherwise(F.col(text))
+def _sample(examples: DataFrame, languages: int) -> DataFrame:
+    """Whole example documents, equally many at most from each language: key, text and lang.
+
+    Documents are drawn by hash.  Only hashes and sizes are ordered, and each
+    task keeps the least of them before they move; the drawn texts follow by key.
+    """
+    keyed = examples.select(F.xxhash64("doc_id", "text", "lang").alias("key"), "text", "lang")
+    share = MOST_BYTES // languages
+    order = Window.partitionBy("lang").orderBy("key")
+    drawn = (keyed.select("key", "lang", F.octet_length("text").alias("size")).where(F.col("size") <= share)
+             .withColumn("place", F.row_number().over(order))
+             .where(F.col("place") <= max(1, MOST_EXAMPLES // max(2, languages)))
+             .withColumn("so_far", F.sum("size").over(order)).where(F.col("so_far") <= share))
+    return keyed.join(F.broadcast(drawn.select("key")), "key", "left_semi").dropDuplicates(["key"])
 
 
 def tag_languages(df: DataFrame, examples: DataFrame, text: str = "text") -> DataFrame:
@@ -157,8 +166,7 @@ def tag_languages(df: DataFrame, examples: DataFrame, text: str = "text") -> Dat
     tagger = None
     if names:
         tagger = Tagger(names, tally(examples.select("text", "lang"), LEXICON * len(names), add).reshape(LEXICON, -1))
-        sample = examples.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_EXAMPLES).select(
-            _spread_words("text").alias("text"), "lang").toArrow().combine_chunks()
+        sample = _sample(examples, len(names)).toArrow().sort_by("key").combine_chunks()
         words = Words(sample["text"], lower=True)
         # Half a stretch of each document in turn, so that stretches switch languages.
         inside = np.arange(len(words.hashes)) - np.repeat(words.rows[:-1], np.diff(words.rows))

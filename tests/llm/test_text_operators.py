@@ -281,11 +281,23 @@ def test_vector_search_equals_brute_force(spark):
     assert vector_search.top_k(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
-def test_language_examples_span_whole_texts(spark):
-    texts = [" ".join(f"w{i}" for i in range(n)) for n in (0, 3, 192, 193, 5000)]
-    rows = spark.createDataFrame([(len(t), t) for t in texts], "n long, text string")
-    got = {r["n"]: r["some"] for r in rows.select("n", languages._spread_words("text").alias("some")).collect()}
-    assert all(got[len(t)] == t for t in texts[:3])
-    for text in texts[3:]:
-        some = got[len(text)].split(" ")
-        assert len(set(some)) == len(some) == 192 and (some[0], some[-1]) == ("w0", text.split(" ")[-1])
+def test_language_examples_are_whole_texts_of_every_language(spark, monkeypatch):
+    monkeypatch.setattr(languages, "MOST_EXAMPLES", 40)
+    monkeypatch.setattr(languages, "MOST_BYTES", 40_000)
+    texts = [(i, f"{i} " + "w " * (10 * (i % 50)), "common") for i in range(2000)]
+    texts += [(5000 + i, f"r{i}", "rare") for i in range(3)] + [(6000, "x" * 30_000, "common")]
+    rows = spark.createDataFrame([*texts, texts[0], texts[-2]], "doc_id long, text string, lang string")
+    got = languages._sample(rows, 2).collect()
+    assert {(r["text"], r["lang"]) for r in got} <= {t[1:] for t in texts}
+    assert sorted(r["text"] for r in got if r["lang"] == "rare") == ["r0", "r1", "r2"]
+    assert 10 <= sum(r["lang"] == "common" for r in got) <= 20
+    assert sum(len(r["text"]) for r in got) <= 40_000
+
+
+def test_a_rare_language_is_named(spark):
+    ends = {"aa": ["ung", "heit", "der"], "bb": ["tion", "les", "eau"], "cc": ["ski", "ow", "czy"]}
+    texts = [(i, " ".join(_random.choice("klmnr") + _random.choice(ends[x]) for _ in range(30)), x)
+             for i in range(3000) for x in ["cc" if i % 300 == 7 else ("aa", "bb")[i % 2]]]
+    rows = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    got = languages.tag_languages(rows.where("doc_id >= 1500"), rows.where("doc_id < 1500")).where("lang = 'cc'").collect()
+    assert len(got) == 5 and all(r["lang_pred"] == "cc" for r in got)
