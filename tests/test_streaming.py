@@ -272,3 +272,25 @@ def test_stream_keeps_windows_before_1970(spark):
     got = SJ.stream_level_counts_app(spark, folder)
     assert _as_map(got) == _all_windows(spark, folder)
     assert len(_as_map(got)[0]) == 8
+
+
+def test_a_large_replayed_hour_is_read_by_several_tasks(spark, tmp_path):
+    from logpulse.streaming.replay import replay_stream, shared_reads, stage_hourly
+
+    # Made-up records of one hour, with values that hardly compress.
+    text = F.concat(*(F.sha2(F.concat("id", F.lit(i)).cast("string"), 512) for i in range(2)))
+    rows = spark.range(80_000, numPartitions=4).select(
+        F.lit(None).cast("binary").alias("key"), text.cast("binary").alias("value"), F.lit("server-logs").alias("topic"),
+        F.lit(0).alias("partition"), F.col("id").alias("offset"),
+        F.timestamp_seconds(F.lit(T0) + F.col("id") % 3600).alias("timestamp"), F.lit(0).alias("timestampType"))
+    assert stage_hourly(spark, rows, "timestamp", str(tmp_path / "staged")) == 1
+    seen = []
+
+    def count(batch, batch_id):
+        seen.append([r["count"] for r in batch.groupBy(F.spark_partition_id().alias("task")).count().collect()])
+
+    with shared_reads(spark):
+        (replay_stream(spark, str(tmp_path / "staged"), RECORD_SCHEMA).writeStream.foreachBatch(count)
+         .option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start().awaitTermination())
+    assert len(seen) == 1 and sum(seen[0]) == 80_000
+    assert len(seen[0]) >= 3 and max(seen[0]) < 40_000
