@@ -91,6 +91,16 @@ def write_decoded_store(events: DataFrame, path: str,
      .partitionBy("event_date").parquet(path))
 
 
+def _by_date(rows: DataFrame) -> DataFrame:
+    """Rows dealt out by ``window_date`` to as many tasks as the cluster runs at once.
+
+    Wrong clocks spread a few rows over thousands of dates, and each date is a file.
+    The number of tasks is given, since Spark would merge such small partitions and
+    leave all files to one task.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "window_date")
+
+
 def serving_rows(counts: DataFrame, batch_id) -> DataFrame:
     """Window counts as serving rows: ``batch_id, window_date, window_start, window_end, counts``."""
     bid = batch_id if not isinstance(batch_id, int) else F.lit(batch_id)
@@ -107,7 +117,7 @@ def write_serving_backfill(counts: DataFrame, path: str, batch_id: int = 0) -> N
     stays small whatever the volume of events behind it.
     """
     rows = serving_rows(counts, batch_id)
-    _dynamic(rows.repartition("window_date").sortWithinPartitions("window_start")
+    _dynamic(_by_date(rows).sortWithinPartitions("window_date", "window_start")
              .write).partitionBy("window_date").parquet(path)
 
 
@@ -119,7 +129,7 @@ def write_serving_batch(rows: DataFrame, path: str) -> None:
     changed windows move to the tasks that write a date each; the counting
     before that keeps all its partitions.
     """
-    _dynamic(rows.repartition("window_date").sortWithinPartitions("window_date", "window_start")
+    _dynamic(_by_date(rows).sortWithinPartitions("window_date", "window_start")
              .write).partitionBy("window_date", "batch_id").parquet(path)
 
 

@@ -179,3 +179,17 @@ def test_several_tasks_read_every_database_row_once(spark):
     got = table.read(spark, tasks=5)
     assert got.rdd.getNumPartitions() == 5
     assert sorted(r.info_count for r in got.collect()) == list(range(100))
+
+
+def test_dates_of_a_serving_table_are_written_by_several_tasks(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from logpulse.sinks.parquet import write_serving_backfill
+
+    # Made-up counts of wrong clocks: one window on each of 40 dates.
+    start = F.timestamp_seconds(F.lit(1704067200) + F.col("id") * 86_400)
+    counts = spark.range(40).select(start.alias("window_start"), (start + F.expr("INTERVAL 30 seconds")).alias("window_end"),
+                                    *[F.lit(1).cast("long").alias(f"{lv}_count") for lv in ("debug", "info", "warn", "error")])
+    write_serving_backfill(counts, str(tmp_path / "serving"))
+    files = [f.name for f in (tmp_path / "serving").rglob("*.parquet")]
+    assert len(files) == 40 and len({name.split("-")[1] for name in files}) >= 3
