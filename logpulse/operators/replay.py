@@ -129,7 +129,11 @@ def replay_changelog(events: DataFrame, delay: str = WATERMARK_DELAY,
     ``batch_id, window_start, window_end`` and cumulative level counts for
     every batch and window that received a kept pair in that batch.
     """
-    summary = hourly_window_summary(events, size, slide, batch_col, levels)
+    return changelog_of_summary(hourly_window_summary(events, size, slide, batch_col, levels), delay, levels)
+
+
+def changelog_of_summary(summary: DataFrame, delay: str = WATERMARK_DELAY, levels=LEVELS) -> DataFrame:
+    """:func:`replay_changelog` from an :func:`hourly_window_summary`, which it reads twice."""
     progress = _progress_from_summary(summary, delay)
     counts = [f"{lv.lower()}_count" for lv in levels]
     per_batch = (_pairs_with_cutoff(summary, progress)

@@ -30,7 +30,7 @@ from logpulse.operators.decode import (
     timed,
     with_event_time,
 )
-from logpulse.operators.replay import replay_changelog
+from logpulse.operators.replay import changelog_of_summary, hourly_window_summary
 from logpulse.operators.windows import level_counts
 from logpulse.sinks import parquet as store
 from logpulse.sinks.console import print_batch
@@ -149,7 +149,10 @@ def level_counts_replay_batch(spark: SparkSession, tables_dir: str, lead_bound:
     if lead_bound is not None:
         ahead = F.col("event_time") > F.col("broker_time") + F.expr(f"INTERVAL {lead_bound}")
         events = events.where(~F.coalesce(ahead, F.lit(False)))
-    return replay_changelog(events)
+    # The summary is small, and the changelog reads it twice: stored, the records are decoded once.
+    path = f"{run_dir(spark, 'level_counts_replay_batch')}/summary"
+    hourly_window_summary(events).write.parquet(path)
+    return changelog_of_summary(spark.read.parquet(path))
 
 
 def level_counts_replay_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:

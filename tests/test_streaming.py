@@ -315,3 +315,9 @@ def test_a_replayed_hour_of_repeated_values_is_read_by_several_tasks(spark, tmp_
          .option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start().awaitTermination())
     assert len(seen) == 1 and sum(seen[0]) == 80_000
     assert len(seen[0]) >= 3 and max(seen[0]) < 40_000
+
+
+def test_the_batch_changelog_does_not_read_the_topic_again(spark, topic_dir):
+    got = SJ.level_counts_replay_batch(spark, topic_dir)
+    assert _as_map(got) == EXPECTED_CHANGELOG
+    assert all("log_messages.parquet" not in f for f in got.inputFiles())
