@@ -317,6 +317,23 @@ def test_a_replayed_hour_of_repeated_values_is_read_by_several_tasks(spark, tmp_
     assert len(seen[0]) >= 3 and max(seen[0]) < 40_000
 
 
+def test_a_bounded_replay_keeps_rejected_records_apart_without_a_second_scan(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up record whose time was sent in milliseconds.
+    far = json.dumps({"timestamp": (T0 + 5) * 1000, "level": "INFO"}).encode()
+    extra = [(b"x", far, "server-logs", 0, 99, dt.datetime(2024, 1, 1, 7, 45, tzinfo=UTC), 0)]
+    spark.createDataFrame(_records(EVENTS, extra), RECORD_SCHEMA).coalesce(1).write.parquet(
+        os.path.join(folder, "log_messages.parquet"))
+    decoded, decode = [], SJ.decode_records
+    monkeypatch.setattr(SJ, "decode_records", lambda records: decoded.append(records) or decode(records))
+    replay = SJ.TopicReplay(spark, folder, "bounded", lead_bound="1 hour")
+    assert replay.batches == 4
+    assert [r.offset for r in spark.read.parquet(replay.quarantine).select("offset").collect()] == [99]
+    # Only the rejected records are decoded again, for the quarantine.
+    assert [frame.count() for frame in decoded] == [1]
+    assert all("log_messages.parquet" not in f for frame in decoded for f in frame.inputFiles())
+
+
 def test_the_batch_changelog_does_not_read_the_topic_again(spark, topic_dir):
     got = SJ.level_counts_replay_batch(spark, topic_dir)
     assert _as_map(got) == EXPECTED_CHANGELOG
