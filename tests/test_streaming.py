@@ -317,6 +317,27 @@ def test_a_replayed_hour_of_repeated_values_is_read_by_several_tasks(spark, tmp_
     assert len(seen[0]) >= 3 and max(seen[0]) < 40_000
 
 
+def test_tasks_get_equal_shares_of_a_small_replayed_hour(spark, tmp_path):
+    from logpulse.streaming.replay import replay_stream, shared_reads, stage_hourly
+
+    # Made-up records of one hour, each with a payload of its own.
+    rows = spark.range(12_000, numPartitions=4).select(
+        F.lit(None).cast("binary").alias("key"), F.sha2(F.col("id").cast("string"), 512).cast("binary").alias("value"),
+        F.lit("server-logs").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+        F.timestamp_seconds(F.lit(T0) + F.col("id") % 3600).alias("timestamp"), F.lit(0).alias("timestampType"))
+    assert stage_hourly(spark, rows, "timestamp", str(tmp_path / "staged")) == 1
+    seen = []
+
+    def count(batch, batch_id):
+        seen.append([r["count"] for r in batch.groupBy(F.spark_partition_id().alias("task")).count().collect()])
+
+    with shared_reads(spark):
+        (replay_stream(spark, str(tmp_path / "staged"), RECORD_SCHEMA).writeStream.foreachBatch(count)
+         .option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start().awaitTermination())
+    assert len(seen) == 1 and sum(seen[0]) == 12_000
+    assert max(seen[0]) <= 6_000
+
+
 def test_a_bounded_replay_keeps_rejected_records_apart_without_a_second_scan(spark, monkeypatch):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     # Made-up record whose time was sent in milliseconds.
